@@ -17,11 +17,17 @@ from sparsvm.operators import corpus as C
 from sparsvm.operators import model
 from sparsvm.operators import stats
 from sparsvm.operators import vectors as VO
-from sparsvm.plans import evaluation, profiling
+from sparsvm.operators import losses as L
+from sparsvm.plans import evaluation, experiments, profiling
+from sparsvm.plans import runs as runs_plan
+from sparsvm.plans import snapshots as snapshots_plan
+from sparsvm.sources import run_logs as RL
 from sparsvm.session import work_dir
 from sparsvm.sources import topics as T
 from sparsvm.sources import vectors as S
 from sparsvm.sources.tables import read_table
+from sparsvm.streaming.losses import LossStreamJob
+from sparsvm.streaming.vectors import CoordinateStatsStream, ScoringStream
 
 
 # ---------------------------------------------------------------- inputs
@@ -296,3 +302,276 @@ def roc_auc_by_split(spark: SparkSession, data_dir: str, snapshot_id: int | None
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:
     return evaluation.margin_quantiles(_examples(spark, data_dir), _weights(spark, data_dir, snapshot_id))
+
+
+# ---------------------------------------------------------------- training
+
+def svm_train(spark: SparkSession, data_dir: str, topic: str = config.TOPIC, eta: float = 0.9,
+              lam: float = config.LAMBDA, max_epochs: int = 60) -> DataFrame:
+    """Full-batch training from zero weights, validated on shard test_pt0.
+
+    Writes the final weights and the loss history; returns (epoch, val_loss).
+    """
+    out = work_dir(spark, "svm-train")
+    result, _ = experiments.full_batch_runs(_examples(spark, data_dir), _topics(spark, data_dir), [topic], out,
+                                            eta=eta, lam=lam, max_epochs=max_epochs)
+    return experiments.svm_train_history(result, spark, topic)
+
+
+def one_vs_rest_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full-batch SVM per top-level topic code, all trained together."""
+    out = work_dir(spark, "one-vs-rest")
+    return experiments.one_vs_rest(_examples(spark, data_dir), _topics(spark, data_dir), out)
+
+
+def train_topic_classifier(spark: SparkSession, data_dir: str, topic: str = config.TOPIC,
+                           n_workers: int = config.N_WORKERS, subset_size: int = config.SUBSET_SIZE,
+                           max_epochs: int = config.MAX_EPOCHS) -> DataFrame:
+    """Whole run: split, mini-batch SGD with early stopping, scores, run log.
+
+    Returns one row per split (train, validation, test): n, accuracy, loss, epochs_run.
+    """
+    out = work_dir(spark, "train")
+    cfg = [{"run_id": "run", "log_id": 0, "topic": topic, "n_workers": n_workers, "subset_size": subset_size,
+            "max_epochs": max_epochs}]
+    params, evals, result, _ = experiments.sgd_sweep(_examples(spark, data_dir), _topics(spark, data_dir), cfg, out)
+    evals = evals.persist()
+    experiments.write_run_log_files(spark, result, cfg, evals, f"{out}/logs")
+    epochs = result.epochs_run["run"]
+    splits = spark.createDataFrame([("train",), ("validation",), ("test",)], "split string")
+    return splits.join(evals, "split", "left").select(
+        "split", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "accuracy", "loss",
+        F.lit(epochs).cast("int").alias("epochs_run"))
+
+
+def sweep_settings(spark: SparkSession, data_dir: str, n_train: int = config.TRAIN_SIZE) -> DataFrame:
+    return experiments.sweep_settings(read_table(spark, data_dir, "sweep_grid"), n_train)
+
+
+def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one run per sweep_grid row (repeats included) on the same labelled corpus."""
+    out = work_dir(spark, "sweep")
+    grid = read_table(spark, data_dir, "sweep_grid").collect()
+    cfg = [{"run_id": str(g["config_id"]), "log_id": g["config_id"], "topic": g["topic"],
+            "n_workers": g["n_workers"], "subset_size": g["subset_size"], "max_epochs": g["max_epochs"],
+            "learning_rate": g["learning_rate"], "lambda": g["lambda"], "validation_share": g["validation_share"]}
+           for g in grid]
+    params, evals, result, n_train = experiments.sgd_sweep(_examples(spark, data_dir), _topics(spark, data_dir), cfg, out)
+    evals = evals.persist()
+    experiments.write_run_log_files(spark, result, cfg, evals, f"{out}/logs")
+    rows = []
+    for c, p in zip(cfg, params):
+        last = [h["loss_val"] for h in result.history if h["run_id"] == p.run_id]
+        rows.append((int(c["run_id"]), c["n_workers"], c["subset_size"], float(p.fraction), float(p.eta),
+                     result.epochs_run.get(p.run_id), last[-1] if last else None))
+    summary = spark.createDataFrame(rows, "config_id bigint, n_workers int, subset_size int, batch_fraction double, "
+                                          "learning_rate double, epochs_run int, val_loss double")
+    acc = evals.groupBy(F.col("run_id").cast("bigint").alias("config_id")).pivot("split", ["train", "validation"]).agg(
+        F.first("accuracy"))
+    return summary.join(acc, "config_id", "left").select(
+        "config_id", "n_workers", "subset_size", "batch_fraction", "learning_rate", "epochs_run", "val_loss",
+        F.col("train").alias("accuracy_train"), F.col("validation").alias("accuracy_val"))
+
+
+# ---------------------------------------------------------------- run logs
+
+def _runs(spark, data_dir):
+    return RL.scan_run_logs(read_table(spark, data_dir, "run_logs"))
+
+
+def scan_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the runs table and the quarantine of unreadable bodies; return the runs."""
+    out = work_dir(spark, "runs")
+    parsed = RL.parse_run_logs(read_table(spark, data_dir, "run_logs")).persist()
+    try:
+        readable = parsed.where("readable")
+        runs = readable.join(RL.first_copies(readable), "log_id", "left_semi").select(*RL.RUN_COLUMNS)
+        runs.write.mode("overwrite").parquet(f"{out}/runs")
+        parsed.where(~F.col("readable")).select("log_id", "file_path").write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/runs")
+
+
+def run_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the validation report and the quarantine of unreadable copies; return the report."""
+    out = work_dir(spark, "run-log-validation")
+    logs = read_table(spark, data_dir, "run_logs")
+    report = RL.run_log_validation(logs)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    logs.join(report.where("status = 'unreadable'").select("log_id"), "log_id", "left_semi").write.mode(
+        "overwrite").parquet(f"{out}/quarantine")
+    return report
+
+
+def write_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-emit every scanned run as a one-line JSON log file; return (log_id, file_name, body)."""
+    out = work_dir(spark, "run-log-files")
+    bodies = RL.log_bodies(_runs(spark, data_dir))
+    bodies.write.mode("overwrite").parquet(f"{out}/index")
+    bodies = spark.read.parquet(f"{out}/index")
+    RL.write_log_files(bodies, f"{out}/files")
+    return bodies.select("log_id", "file_name", "body")
+
+
+def upsert_run_registry(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Merge readable copies into a versioned registry table, in batches and then again.
+
+    Each merge writes a new version folder; the second pass over the same input
+    must and does leave the registry unchanged.
+    """
+    out = work_dir(spark, "registry")
+    copies = RL.readable_copies(read_table(spark, data_dir, "run_logs"))
+    current = None
+    version = 0
+    for again in range(2):
+        for b in range(batches):
+            part = copies.where(F.pmod(F.xxhash64("log_id"), F.lit(batches)) == b)
+            merged = runs_plan.merge_registry(current, part)
+            version += 1
+            merged.write.mode("overwrite").parquet(f"{out}/version={version}")
+            current = spark.read.parquet(f"{out}/version={version}")
+    return current
+
+
+def convergence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs_plan.convergence_curves(_runs(spark, data_dir))
+
+
+def time_to_target_loss(spark: SparkSession, data_dir: str, target: float = 0.25) -> DataFrame:
+    return runs_plan.first_reach(_runs(spark, data_dir), target).select("log_id", "epoch", "elapsed_s")
+
+
+def best_configuration(spark: SparkSession, data_dir: str, metric: str = "accuracy_val") -> DataFrame:
+    return runs_plan.best_configuration(_runs(spark, data_dir), metric)
+
+
+def accuracy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs_plan.accuracy_table(_runs(spark, data_dir))
+
+
+def scaling_speedup(spark: SparkSession, data_dir: str, target: float = 0.25) -> DataFrame:
+    return runs_plan.scaling_speedup(_runs(spark, data_dir), target)
+
+
+# ---------------------------------------------------------------- loss events, batch
+
+def _current(spark, data_dir):
+    return L.current_losses(read_table(spark, data_dir, "epoch_losses"))
+
+
+def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.loss_history(_current(spark, data_dir))
+
+
+def early_stopping(spark: SparkSession, data_dir: str, window: int = config.WINDOW,
+                   eps: float = config.EPSILON) -> DataFrame:
+    return L.stop_positions(_current(spark, data_dir), window, eps).where("n_losses > 0").select("run_id", "stop_epoch")
+
+
+def epochs_to_stop_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = _current(spark, data_dir)
+    return L.epochs_to_stop_by_config(current, L.stop_positions(current))
+
+
+def late_loss_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.lateness_bands(read_table(spark, data_dir, "epoch_losses"))
+
+
+# ---------------------------------------------------------------- snapshots
+
+def _snapshots(spark, data_dir):
+    return read_table(spark, data_dir, "weight_snapshots")
+
+
+def snapshot_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots_plan.snapshot_sparsity(_snapshots(spark, data_dir))
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots_plan.snapshot_drift(_snapshots(spark, data_dir))
+
+
+def top_weighted_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return snapshots_plan.top_weighted_features(_snapshots(spark, data_dir), k)
+
+
+def snapshot_loss_curve(spark: SparkSession, data_dir: str, topic: str = config.TOPIC,
+                        lam: float = config.LAMBDA, validation_shard: str = "test_pt0") -> DataFrame:
+    snaps = _snapshots(spark, data_dir)
+    val = _corpus(spark, data_dir, topic).where(F.col("shard") == validation_shard)
+    res = snapshots_plan.evaluate_snapshots(val, snaps, "shard", lam)
+    return snaps.select("snapshot_id", "run_id", "epoch").join(res, "snapshot_id", "left").select(
+        "snapshot_id", "run_id", "epoch", "loss", "accuracy")
+
+
+def best_snapshot_per_run(spark: SparkSession, data_dir: str, topic: str = config.TOPIC) -> DataFrame:
+    curve = snapshot_loss_curve(spark, data_dir, topic)
+    counts = curve.groupBy("run_id").agg(F.count(F.lit(1)).alias("snapshots"))
+    best = curve.where(F.col("loss").isNotNull()).groupBy("run_id").agg(
+        F.min(F.struct("loss", "snapshot_id", "epoch")).alias("b"))
+    return best.join(counts, "run_id").select("run_id", "b.snapshot_id", "b.epoch", "b.loss", "snapshots")
+
+
+def run_summary(spark: SparkSession, data_dir: str, topic: str = config.TOPIC) -> DataFrame:
+    """Latest snapshot of every run, its configuration from the loss events and its accuracy."""
+    snaps = _snapshots(spark, data_dir)
+    latest_keys = snaps.groupBy("run_id").agg(F.max(F.struct("epoch", "snapshot_id")).alias("k")).select(
+        "run_id", F.col("k.snapshot_id").alias("snapshot_id"))
+    latest = snaps.join(latest_keys.select("snapshot_id"), "snapshot_id", "left_semi")
+    corpus = _corpus(spark, data_dir, topic)
+    acc = snapshots_plan.evaluate_snapshots(corpus, latest, "part").groupBy("snapshot_id").pivot(
+        "part", ["train", "test"]).agg(F.first("accuracy"))
+    cur = _current(spark, data_dir).groupBy("run_id").agg(
+        F.max(F.struct("epoch", "n_workers", "subset_size")).alias("c"))
+    return latest_keys.join(cur, "run_id", "left").join(acc, "snapshot_id", "left").select(
+        "run_id", "snapshot_id", F.col("c.n_workers").alias("n_workers"), F.col("c.subset_size").alias("subset_size"),
+        F.col("c.epoch").alias("epochs_run"), F.col("train").alias("accuracy_train"),
+        F.col("test").alias("accuracy_test"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _loss_stream(spark, data_dir, derived, **params):
+    job = LossStreamJob(spark, work_dir(spark, "loss-stream"), derived, **params)
+    job.run(data_dir)
+    return job
+
+
+def dedupe_loss_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current loss per (run_id, epoch) from the at-least-once event stream."""
+    return _loss_stream(spark, data_dir, []).result("current").select(
+        "run_id", "epoch", "event_id", "n_workers", "subset_size", "loss_time", "loss_val")
+
+
+def stream_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loss_stream(spark, data_dir, ["stops"]).result("stops")
+
+
+def stream_loss_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loss_stream(spark, data_dir, ["history"]).result("history")
+
+
+def stream_time_to_target(spark: SparkSession, data_dir: str, target: float = 0.25) -> DataFrame:
+    return _loss_stream(spark, data_dir, ["time_to_target"], target=target).result("time_to_target")
+
+
+def stream_windowed_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loss_stream(spark, data_dir, ["windows"]).result("windows")
+
+
+def score_new_vector_lines_stream(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Score arriving vector lines exactly once with one snapshot; bad lines to the quarantine."""
+    snap = model.select_snapshot(_snapshots(spark, data_dir), snapshot_id)
+    length = snap.select(F.size("weights").alias("n")).first()
+    weights = model.snapshot_weights(snap).select("idx", "weight")
+    job = ScoringStream(spark, work_dir(spark, "scoring-stream"), weights, length["n"] if length else 0)
+    job.run(data_dir)
+    return job.result()
+
+
+def stream_coordinate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = CoordinateStatsStream(spark, work_dir(spark, "coordinate-stream"))
+    job.run(data_dir)
+    return job.result()

@@ -166,9 +166,15 @@ def coordinate_mean_gradient(grads: DataFrame, weight_keys: tuple[str, ...] = ()
     return grads.groupBy(*weight_keys, "idx").agg(F.avg("g").alias("step"))
 
 
-def apply_step(weights: DataFrame, steps: DataFrame, eta, weight_keys: tuple[str, ...] = ()) -> DataFrame:
-    """w' = w + eta * mean; positions no sampled example stores keep their weight."""
+def apply_step(weights: DataFrame, steps: DataFrame, eta, weight_keys: tuple[str, ...] = (),
+               weight_sets: int = 1) -> DataFrame:
+    """w' = w + eta * mean; positions no sampled example stores keep their weight.
+
+    The step table has at most one row per weight, so it is broadcast under the same
+    size bound as the weights and the weights stream through without a shuffle.
+    """
     eta = eta if isinstance(eta, Column) else F.lit(float(eta))
+    steps = broadcast_if_small(steps, rows=weight_sets * config.MODEL_LENGTH, row_bytes=40 + 16 * len(weight_keys))
     return weights.join(steps, [*weight_keys, "idx"], "left").select(
         *weight_keys,
         "idx",
@@ -186,4 +192,4 @@ def sgd_step(
 ) -> DataFrame:
     """One update of every weight set from the (already sampled) labelled entries."""
     grads = example_gradients(labelled_entries, weights, lam, weight_keys=weight_keys, weight_sets=weight_sets)
-    return apply_step(weights, coordinate_mean_gradient(grads, weight_keys), eta, weight_keys)
+    return apply_step(weights, coordinate_mean_gradient(grads, weight_keys), eta, weight_keys, weight_sets)

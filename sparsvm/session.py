@@ -35,10 +35,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/sparsvm-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df as a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, path: str) -> DataFrame:
+    """Write df as Parquet at `path` (in the shared folder) and read it back.
+
+    The result has a one-step plan and size statistics measured from its files, so
+    an iterative job keeps plans and estimates the same size every iteration, and a
+    lost executor recomputes from this table rather than from the first iteration.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (never an input)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
