@@ -98,17 +98,18 @@ def topic_fields(value: Column) -> list[Column]:
     leading or doubled space leaves an empty field in front of the id.
     """
     fields = F.split(F.regexp_replace(value, " +$", ""), " ")
-    ok = (F.size(fields) >= 2) & fields.getItem(1).rlike(DIGITS)
-    doc_id = F.when(ok, fields.getItem(1).try_cast("bigint"))
+    second = F.get(fields, 1)
+    ok = (F.size(fields) >= 2) & second.rlike(DIGITS)
+    doc_id = F.when(ok, second.try_cast("bigint"))
     valid = ok & doc_id.isNotNull()
     reason = (
         F.when(F.size(fields) < 2, F.lit("fewer than two fields"))
-        .when(~fields.getItem(1).rlike(DIGITS), F.lit("id is not decimal digits"))
+        .when(~second.rlike(DIGITS), F.lit("id is not decimal digits"))
         .when(doc_id.isNull(), F.lit("id out of range"))
     )
     return [
         valid.alias("valid"),
-        F.when(valid, fields.getItem(0)).alias("topic"),
+        F.when(valid, F.get(fields, 0)).alias("topic"),
         F.when(valid, doc_id).alias("doc_id"),
         reason.alias("reason"),
     ]

@@ -32,7 +32,7 @@ def first_reach(runs: DataFrame, target: float = 0.25) -> DataFrame:
     indexed = F.transform(
         "losses_val", lambda e, i: F.struct((i + 1).alias("epoch"), e["time"].alias("time"), e["loss_val"].alias("loss_val"))
     )
-    hit = F.filter(indexed, lambda x: x["loss_val"] <= F.lit(float(target))).getItem(0)
+    hit = F.get(F.filter(indexed, lambda x: x["loss_val"] <= F.lit(float(target))), 0)
     return runs.select(
         "log_id", "running_mode", "n_workers", "subset_size",
         hit["epoch"].cast("int").alias("epoch"),
