@@ -575,3 +575,20 @@ def stream_coordinate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CoordinateStatsStream(spark, work_dir(spark, "coordinate-stream"))
     job.run(data_dir)
     return job.result()
+
+
+def resume_training_from_snapshot(spark: SparkSession, data_dir: str, topic: str = config.TOPIC,
+                                  max_epochs: int = config.MAX_EPOCHS) -> DataFrame:
+    """Restart every snapshotted run from its latest snapshot and recorded losses.
+
+    Returns one row per run: the snapshot used, the epoch it resumed from, the last
+    epoch run, the epoch where the stopping rule fired (null at the epoch limit)
+    and the last validation loss. Final weights and loss history are written.
+    """
+    out = work_dir(spark, "resume")
+    frame, result = experiments.resume_from_snapshots(
+        _examples(spark, data_dir), _topics(spark, data_dir), _snapshots(spark, data_dir),
+        _current(spark, data_dir), out, topic, max_epochs)
+    if result is not None:
+        result.history_frame(spark).write.mode("overwrite").parquet(f"{out}/history")
+    return frame
