@@ -166,19 +166,21 @@ def coordinate_mean_gradient(grads: DataFrame, weight_keys: tuple[str, ...] = ()
     return grads.groupBy(*weight_keys, "idx").agg(F.avg("g").alias("step"))
 
 
-def apply_step(weights: DataFrame, steps: DataFrame, eta, weight_keys: tuple[str, ...] = (),
-               weight_sets: int = 1) -> DataFrame:
-    """w' = w + eta * mean; positions no sampled example stores keep their weight.
+def apply_step(weights: DataFrame, grads: DataFrame, eta, weight_keys: tuple[str, ...] = ()) -> DataFrame:
+    """w' = w + eta * (mean direction at idx); positions no sampled example stores keep w.
 
-    The step table has at most one row per weight, so it is broadcast under the same
-    size bound as the weights and the weights stream through without a shuffle.
+    Weights and directions are stacked and reduced by (weight set, idx) in one
+    aggregate: one shuffle, partial on the map side, and no join. `eta` may be a
+    column expression over the weight keys.
     """
     eta = eta if isinstance(eta, Column) else F.lit(float(eta))
-    steps = broadcast_if_small(steps, rows=weight_sets * config.MODEL_LENGTH, row_bytes=40 + 16 * len(weight_keys))
-    return weights.join(steps, [*weight_keys, "idx"], "left").select(
-        *weight_keys,
-        "idx",
-        (F.col("weight") + F.coalesce(eta * F.col("step"), F.lit(0.0))).alias("weight"),
+    keys = [*weight_keys, "idx"]
+    stacked = grads.select(*keys, F.lit(None).cast("double").alias("weight"), F.col("g")).unionByName(
+        weights.select(*keys, F.col("weight"), F.lit(None).cast("double").alias("g"))
+    )
+    reduced = stacked.groupBy(*keys).agg(F.max("weight").alias("weight"), F.avg("g").alias("step"))
+    return reduced.where(F.col("weight").isNotNull()).select(
+        *keys, (F.col("weight") + F.coalesce(eta * F.col("step"), F.lit(0.0))).alias("weight")
     )
 
 
@@ -192,4 +194,4 @@ def sgd_step(
 ) -> DataFrame:
     """One update of every weight set from the (already sampled) labelled entries."""
     grads = example_gradients(labelled_entries, weights, lam, weight_keys=weight_keys, weight_sets=weight_sets)
-    return apply_step(weights, coordinate_mean_gradient(grads, weight_keys), eta, weight_keys, weight_sets)
+    return apply_step(weights, grads, eta, weight_keys)

@@ -43,7 +43,7 @@ def cut_lineage(df: DataFrame, path: str) -> DataFrame:
     lost executor recomputes from this table rather than from the first iteration.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
