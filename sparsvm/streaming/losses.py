@@ -82,11 +82,12 @@ DERIVED = {
 class LossStreamJob:
     """One streaming pass over the loss events maintaining the chosen result tables."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, derived: list[str], **params):
+    def __init__(self, spark: SparkSession, out_dir: str, derived: list[str], compact_every: int = 50, **params):
         self.spark = spark
         self.out_dir = out_dir
-        self.current = UpsertTable(f"{out_dir}/current", ["run_id", "epoch"])
-        self.derived = {name: UpsertTable(f"{out_dir}/{name}", ["run_id"]) for name in derived}
+        self.current = UpsertTable(f"{out_dir}/current", ["run_id", "epoch"], compact_every=compact_every)
+        self.derived = {name: UpsertTable(f"{out_dir}/{name}", ["run_id"], compact_every=compact_every)
+                        for name in derived}
         self.params = params
 
     def handle(self, changed: DataFrame, batch_id: int) -> None:
@@ -95,7 +96,7 @@ class LossStreamJob:
         if not self.derived:
             return
         touched = changed.select("run_id").distinct()
-        current = self.current.read(self.spark, CURRENT_SCHEMA).join(touched, "run_id", "left_semi")
+        current = self.current.read(self.spark, CURRENT_SCHEMA, keys=touched)
         for name, table in self.derived.items():
             fn, _ = DERIVED[name]
             # A run's rows are replaced as a whole, so a window emptied by a re-sent

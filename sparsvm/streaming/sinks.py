@@ -36,21 +36,70 @@ class AppendTable:
 
 
 class UpsertTable:
-    """Merge-on-read table keyed by `keys`: the latest batch holding a key wins."""
+    """Merge-on-read table keyed by `keys`: the latest batch holding a key wins.
 
-    def __init__(self, path: str, keys: list[str]):
+    Rows are written under batch=<id>/bucket=<hash of the first key>, so a reader
+    interested in a few keys lists and reads only their buckets. Every
+    `compact_every` batches the whole merged table is written as that batch (a full
+    snapshot) and recorded in a marker folder; readers then skip every older batch.
+    """
+
+    def __init__(self, path: str, keys: list[str], buckets: int = 64, compact_every: int = 50):
         self.path = path
         self.keys = list(keys)
+        self.buckets = buckets
+        self.compact_every = compact_every
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path, batch_id)
+    def bucket_of(self, col) -> "F.Column":
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            changed = df.withColumn("batch", F.lit(batch_id).cast("long"))
+            merged = self._merged(spark, self._rows(spark), changed)
+            if merged is not None:
+                df = merged.drop("batch", "bucket")
+            full = True
+        else:
+            full = False
+        out = df.withColumn("bucket", self.bucket_of(F.col(self.keys[0])))
+        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch={batch_id}")
+        if full:
+            spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
+                f"{self.path}_full/batch={batch_id}")
+
+    def _last_full(self, spark: SparkSession) -> int:
+        if not _exists(spark, f"{self.path}_full"):
+            return -1
+        return spark.read.parquet(f"{self.path}_full").agg(F.max("batch")).first()[0]
+
+    def _rows(self, spark: SparkSession, bucket_keys: DataFrame | None = None) -> DataFrame | None:
         if not _exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        rows = spark.read.parquet(self.path)
+            return None
+        rows = spark.read.parquet(self.path).where(F.col("batch") >= F.lit(self._last_full(spark)))
+        if bucket_keys is not None:
+            wanted = [r[0] for r in bucket_keys.select(self.bucket_of(F.col(self.keys[0]))).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(wanted))
+        return rows
+
+    def _merged(self, spark, rows, extra=None):
+        if extra is not None:
+            extra = extra.withColumn("bucket", self.bucket_of(F.col(self.keys[0])))
+            rows = extra if rows is None else rows.unionByName(extra)
+        if rows is None:
+            return None
         latest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-        return rows.join(latest, [*self.keys, "batch"], "left_semi").drop("batch")
+        return rows.join(latest, [*self.keys, "batch"], "left_semi")
+
+    def read(self, spark: SparkSession, schema: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current table, or only the groups of `keys` (a frame holding the first key column)."""
+        merged = self._merged(spark, self._rows(spark, keys))
+        if merged is None:
+            return spark.createDataFrame([], schema)
+        if keys is not None:
+            merged = merged.join(keys.select(self.keys[0]).distinct(), self.keys[0], "left_semi")
+        return merged.drop("batch", "bucket")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -31,10 +31,10 @@ def test_loss_stream_restart_equals_batch(spark, sf001, tmp_path):
     out = str(tmp_path / "job")
     for path, chunk in files[:2]:
         pq.write_table(chunk, path)
-    LossStreamJob(spark, out, ["stops"]).run(data, files_per_batch=1)
+    LossStreamJob(spark, out, ["stops"], compact_every=2).run(data, files_per_batch=1)
     for path, chunk in files[2:]:
         pq.write_table(chunk, path)
-    job = LossStreamJob(spark, out, ["stops"])
+    job = LossStreamJob(spark, out, ["stops"], compact_every=2)
     job.run(data, files_per_batch=1)
     batches = sorted(os.listdir(os.path.join(out, "current")))
     assert len([b for b in batches if b.startswith("batch=")]) == 4
