@@ -161,11 +161,6 @@ def example_gradients(
     return joined.select(*dict.fromkeys([*weight_keys, *example_keys]), "idx", g.alias("g"))
 
 
-def coordinate_mean_gradient(grads: DataFrame, weight_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per (weight set, idx): the mean direction over the examples storing idx."""
-    return grads.groupBy(*weight_keys, "idx").agg(F.avg("g").alias("step"))
-
-
 def apply_step(weights: DataFrame, grads: DataFrame, eta, weight_keys: tuple[str, ...] = ()) -> DataFrame:
     """w' = w + eta * (mean direction at idx); positions no sampled example stores keep w.
 

@@ -1,0 +1,94 @@
+"""One training epoch of many runs as a single SQL statement.
+
+The epoch loop runs this statement once per epoch over three temporary views: the
+cached training entries, the cached validation entries and the current weights.
+Parsing and analysing one statement costs a fraction of building the same plan
+transformation by transformation, which dominates an epoch on small data.
+
+The statement returns rows of the weights schema (run_id, idx, weight): the next
+weights of the stepping runs and, with negative idx, the validation totals of the
+pending runs' current weights (see training._STATS).
+"""
+
+from __future__ import annotations
+
+from sparsvm.operators.model import OUT_OF_RANGE
+
+
+def _quote(s: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + str(s).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in_list(runs: list[str]) -> str:
+    return ", ".join(_quote(r) for r in runs)
+
+
+def param_map(params, field: str, key: str = "run_id") -> str:
+    """`element_at(map(run, value, ...), key)`: a run's parameter without a join."""
+    pairs = ", ".join(f"{_quote(p.run_id)}, CAST({float(getattr(p, field))!r} AS DOUBLE)" for p in params)
+    return f"element_at(map({pairs}), {key})"
+
+
+def epoch_statement(stepping, pending, step: int, sample: bool, broadcast_weights: bool,
+                    train_view: str, val_view: str, weights_view: str) -> str:
+    """SQL for one epoch: next weights of `stepping` runs, validation totals of `pending` runs."""
+    hint = "/*+ BROADCAST(w) */" if broadcast_weights else ""
+    parts = []
+    if stepping:
+        runs = _in_list([p.run_id for p in stepping])
+        sample_filter = ""
+        if sample:
+            fraction = param_map(stepping, "fraction", "t.run_id")
+            epoch = f"CAST({param_map(stepping, 'first_epoch', 't.run_id')} AS BIGINT) + {int(step)}"
+            seed = f"CAST({param_map(stepping, 'seed', 't.run_id')} AS BIGINT)"
+            # The same hash draw as sparsvm.functions.draws.uniform('batch', seed, run_id, epoch, line_id).
+            draw = (f"CAST(conv(substring(md5(concat_ws(':', 'batch', CAST({seed} AS STRING), t.run_id, "
+                    f"CAST({epoch} AS STRING), CAST(t.line_id AS STRING))), 1, 8), 16, 10) AS BIGINT) / 4294967296.0")
+            sample_filter = f"AND ({fraction} >= 1.0 OR {draw} < {fraction})"
+        parts.append(f"""
+SELECT {hint} run_id, idx, weight + coalesce({param_map(stepping, 'eta')} * step, 0.0) AS weight
+FROM (
+  SELECT run_id, idx, max(weight) AS weight, avg(g) AS step FROM (
+    SELECT run_id, idx, CAST(NULL AS DOUBLE) AS weight,
+           CASE WHEN y * sum(value * wt) OVER e < 1 THEN y * value ELSE 0.0 END
+             - 2.0 * lam * avg(wt) OVER e AS g
+    FROM (
+      SELECT t.run_id, t.line_id, t.idx, t.value,
+             CASE WHEN t.label THEN 1.0 ELSE -1.0 END AS y,
+             CASE WHEN w.weight IS NULL THEN CAST(raise_error({_quote(OUT_OF_RANGE)}) AS DOUBLE)
+                  ELSE w.weight END AS wt,
+             {param_map(stepping, 'lam', 't.run_id')} AS lam
+      FROM {train_view} t LEFT JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
+        ON t.run_id = w.run_id AND t.idx = w.idx
+      WHERE t.run_id IN ({runs}) {sample_filter}
+    )
+    WINDOW e AS (PARTITION BY run_id, line_id)
+    UNION ALL
+    SELECT run_id, idx, weight, CAST(NULL AS DOUBLE) AS g FROM {weights_view} WHERE run_id IN ({runs})
+  ) GROUP BY run_id, idx
+) WHERE weight IS NOT NULL""")
+    if pending:
+        runs = _in_list([p.run_id for p in pending])
+        lam = param_map(pending, "lam")
+        parts.append(f"""
+SELECT run_id, CAST(s.idx AS INT) AS idx, s.weight FROM (
+  SELECT run_id, explode(array(
+           named_struct('idx', -1, 'weight', CAST(count(1) AS DOUBLE)),
+           named_struct('idx', -2, 'weight', sum(hinge)),
+           named_struct('idx', -3, 'weight', sum(penalty)),
+           named_struct('idx', -4, 'weight', CAST(sum(correct) AS DOUBLE)))) AS s
+  FROM (
+    SELECT run_id, greatest(0.0, 1.0 - y * margin) AS hinge, {lam} * sum_w2 / n_keys AS penalty,
+           CASE WHEN (margin > 0 AND NOT isnan(margin)) = label THEN 1 ELSE 0 END AS correct
+    FROM (
+      SELECT {hint} v.run_id, v.line_id, v.label, CASE WHEN v.label THEN 1.0 ELSE -1.0 END AS y,
+             sum(v.value * w.weight) AS margin, count(1) AS n_keys, sum(w.weight * w.weight) AS sum_w2
+      FROM {val_view} v JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
+        ON v.run_id = w.run_id AND v.idx = w.idx
+      WHERE v.run_id IN ({runs})
+      GROUP BY v.run_id, v.line_id, v.label
+    )
+  ) GROUP BY run_id
+)""")
+    return "\nUNION ALL\n".join(parts)
