@@ -326,6 +326,115 @@ SELECT snapshot_id, CAST(rank AS INTEGER) AS rank, CAST(idx AS INTEGER) AS idx,
   WHERE idx > 0
 ) WHERE rank <= 10"""
 
+RUNS_CTE = r"""
+typed AS (
+  SELECT log_id, file_path, body,
+         json_valid(body) AND json_type(body) = 'OBJECT' AS ok
+  FROM run_logs
+),
+fields AS (
+  SELECT log_id, file_path, body,
+         ok
+         AND coalesce(json_type(body, '$.start_time') = 'VARCHAR', false)
+         AND coalesce(json_type(body, '$.end_time') = 'VARCHAR', false)
+         AND coalesce(json_type(body, '$.running_time') = 'VARCHAR', false)
+         AND coalesce(json_type(body, '$.running_mode') = 'VARCHAR', false)
+         AND coalesce(json_type(body, '$.n_workers') IN ('BIGINT', 'UBIGINT'), false)
+         AND coalesce(json_type(body, '$.sync_epochs') IN ('BIGINT', 'UBIGINT'), false)
+         AND coalesce(json_type(body, '$.accuracy_train') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)
+         AND coalesce(json_type(body, '$.accuracy_val') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)
+         AND coalesce(json_type(body, '$.losses_val') = 'ARRAY', false)
+         AND regexp_full_match(json_extract_string(body, '$.running_time'), '\s*-?[0-9]+\s*') AS readable
+  FROM typed
+),
+copies AS (
+  SELECT f.log_id, f.file_path, f.body,
+         CAST(regexp_extract(f.file_path, '_s([0-9]+)\.json$', 1) AS INTEGER) AS subset_size,
+         json_extract_string(f.body, '$.running_mode') AS running_mode,
+         CAST(json_extract(f.body, '$.n_workers') AS INTEGER) AS n_workers,
+         CAST(json_extract(f.body, '$.sync_epochs') AS INTEGER) AS sync_epochs,
+         CAST(replace(json_extract_string(f.body, '$.start_time'), 'Z', '') AS TIMESTAMP) AS start_time,
+         CAST(replace(json_extract_string(f.body, '$.end_time'), 'Z', '') AS TIMESTAMP) AS end_time,
+         CAST(trim(json_extract_string(f.body, '$.running_time')) AS BIGINT) AS running_time,
+         CAST(json_extract(f.body, '$.accuracy_train') AS DOUBLE) AS accuracy_train,
+         CAST(json_extract(f.body, '$.accuracy_val') AS DOUBLE) AS accuracy_val,
+         CAST(json_extract(f.body, '$.accuracy_test') AS DOUBLE) AS accuracy_test,
+         list_transform(
+           from_json(json_extract(f.body, '$.losses_val'), '[{"time": "VARCHAR", "loss_val": "DOUBLE"}]'),
+           lambda e: {'time': CAST(replace(e.time, 'Z', '') AS TIMESTAMP), 'loss_val': e.loss_val}) AS losses_val
+  FROM fields f WHERE f.readable
+),
+runs AS (
+  SELECT c.* EXCLUDE (body) FROM copies c
+  WHERE c.log_id IN (SELECT min(log_id) FROM copies GROUP BY file_path, body)
+),
+curves AS (
+  SELECT r.log_id, r.running_mode, r.n_workers, r.subset_size, CAST(u.i AS INTEGER) AS epoch,
+         (epoch_ms(r.losses_val[u.i].time) - epoch_ms(r.start_time)) / 1000.0 AS elapsed_s,
+         r.losses_val[u.i].loss_val AS loss_val
+  FROM runs r, (SELECT unnest(range(1, 100001)) AS i) u
+  WHERE u.i <= len(r.losses_val)
+),
+reach AS (
+  SELECT r.log_id, r.running_mode, r.n_workers, r.subset_size, r.accuracy_val,
+         min(c.epoch) FILTER (WHERE c.loss_val <= 0.25) AS epoch,
+         arg_min(c.elapsed_s, c.epoch) FILTER (WHERE c.loss_val <= 0.25) AS elapsed_s
+  FROM runs r LEFT JOIN curves c USING (log_id)
+  GROUP BY 1, 2, 3, 4, 5
+)"""
+
+SCAN_RUN_LOGS_SQL = _with(RUNS_CTE) + """
+SELECT log_id, file_path, subset_size, running_mode, n_workers, sync_epochs, start_time, end_time, running_time,
+       accuracy_train, accuracy_val, accuracy_test, losses_val FROM runs"""
+
+RUN_LOG_VALIDATION_SQL = _with(RUNS_CTE) + """
+SELECT f.log_id,
+       CASE WHEN NOT f.readable THEN 'unreadable'
+            WHEN f.log_id NOT IN (SELECT min(log_id) FROM fields GROUP BY file_path, body) THEN 'duplicate'
+            ELSE 'ok' END AS status,
+       CASE WHEN f.readable THEN CAST(json_array_length(f.body, '$.losses_val') AS INTEGER) END AS entries,
+       CASE WHEN f.readable THEN coalesce(json_type(f.body, '$.accuracy_test') = 'NULL', true) END AS missing_test
+FROM fields f"""
+
+CONVERGENCE_CURVES_SQL = _with(RUNS_CTE) + """
+SELECT log_id, running_mode, n_workers, subset_size, epoch, elapsed_s, loss_val FROM curves"""
+
+TIME_TO_TARGET_LOSS_SQL = _with(RUNS_CTE) + """
+SELECT log_id, CAST(epoch AS INTEGER) AS epoch, elapsed_s FROM reach"""
+
+BEST_CONFIGURATION_SQL = _with(RUNS_CTE) + """
+SELECT running_mode, arg_min(log_id, (-accuracy_val, log_id)) AS log_id,
+       arg_min(n_workers, (-accuracy_val, log_id)) AS n_workers,
+       arg_min(subset_size, (-accuracy_val, log_id)) AS subset_size,
+       max(accuracy_val) AS value
+FROM runs WHERE accuracy_val IS NOT NULL AND NOT isnan(accuracy_val) GROUP BY running_mode"""
+
+ACCURACY_TABLE_SQL = _with(RUNS_CTE) + """
+SELECT running_mode, n_workers, subset_size, count(*) AS runs, avg(accuracy_train) AS avg_accuracy_train,
+       avg(accuracy_val) AS avg_accuracy_val, avg(accuracy_test) AS avg_accuracy_test
+FROM runs GROUP BY 1, 2, 3"""
+
+SCALING_SPEEDUP_SQL = _with(RUNS_CTE) + """,
+cells AS (
+  SELECT running_mode, subset_size, n_workers, count(*) AS runs, count(elapsed_s) AS reached,
+         min(elapsed_s) AS best_time_s
+  FROM reach GROUP BY 1, 2, 3
+),
+base AS (
+  SELECT running_mode, subset_size, arg_min(best_time_s, n_workers) AS base
+  FROM cells WHERE best_time_s IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.running_mode, c.subset_size, c.n_workers, c.runs, c.reached, c.best_time_s, b.base / c.best_time_s AS speedup
+FROM cells c LEFT JOIN base b USING (running_mode, subset_size)"""
+
+UPSERT_RUN_REGISTRY_SQL = _with(RUNS_CTE) + """
+SELECT file_path, start_time, max(log_id) AS log_id,
+       arg_max(running_mode, log_id) AS running_mode, arg_max(n_workers, log_id) AS n_workers,
+       arg_max(subset_size, log_id) AS subset_size,
+       CAST(arg_max(len(losses_val), log_id) AS INTEGER) AS epochs_run,
+       arg_max(accuracy_val, log_id) AS accuracy_val
+FROM copies GROUP BY file_path, start_time"""
+
 ORACLE_SQL = {
     "coordinate_sum_count": COORDINATE_SUM_COUNT_SQL,
     "merge_coordinate_stats": COORDINATE_SUM_COUNT_SQL,
@@ -370,4 +479,12 @@ ORACLE_SQL = {
     "late_loss_events": LATE_LOSS_EVENTS_SQL,
     "snapshot_sparsity": SNAPSHOT_SPARSITY_SQL,
     "top_weighted_features": TOP_WEIGHTED_FEATURES_SQL,
+    "scan_run_logs": SCAN_RUN_LOGS_SQL,
+    "run_log_validation": RUN_LOG_VALIDATION_SQL,
+    "convergence_curves": CONVERGENCE_CURVES_SQL,
+    "time_to_target_loss": TIME_TO_TARGET_LOSS_SQL,
+    "best_configuration": BEST_CONFIGURATION_SQL,
+    "accuracy_table": ACCURACY_TABLE_SQL,
+    "scaling_speedup": SCALING_SPEEDUP_SQL,
+    "upsert_run_registry": UPSERT_RUN_REGISTRY_SQL,
 }
