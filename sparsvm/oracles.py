@@ -435,6 +435,55 @@ SELECT file_path, start_time, max(log_id) AS log_id,
        arg_max(accuracy_val, log_id) AS accuracy_val
 FROM copies GROUP BY file_path, start_time"""
 
+FEATURE_MAPS_CTE = r"""
+maps AS (
+  SELECT line_id, map_from_entries(list({'k': idx, 'v': value})) AS features FROM entries GROUP BY line_id
+),
+pairs AS (
+  SELECT doc_id, min(line_id) AS l1,
+         min(line_id) FILTER (WHERE line_id > (SELECT min(x.line_id) FROM examples x WHERE x.doc_id = e.doc_id)) AS l2
+  FROM examples e GROUP BY doc_id HAVING count(*) >= 2
+)"""
+
+INGEST_VECTOR_SHARDS_SQL = _with(EXAMPLE_ENTRIES_CTE, FEATURE_MAPS_CTE) + """
+SELECT e.line_id, e.shard, e.doc_id, m.features FROM examples e JOIN maps m USING (line_id)"""
+
+ADD_BIAS_SQL = _with(EXAMPLE_ENTRIES_CTE, FEATURE_MAPS_CTE) + """
+SELECT line_id, features FROM maps"""
+
+VECTOR_ADD_SCALAR_SQL = _with(EXAMPLE_ENTRIES_CTE) + """
+SELECT line_id, map_from_entries(list({'k': idx, 'v': value + 1.0})) AS features FROM entries GROUP BY line_id"""
+
+VECTOR_SUBTRACT_SCALAR_SQL = _with(EXAMPLE_ENTRIES_CTE) + """
+SELECT line_id, map_from_entries(list({'k': idx, 'v': value + (-1.0)})) AS features FROM entries GROUP BY line_id"""
+
+VECTOR_SCALE_SQL = _with(EXAMPLE_ENTRIES_CTE) + """
+SELECT line_id, map_from_entries(list({'k': idx, 'v': value * 2.0})) AS features FROM entries GROUP BY line_id"""
+
+VECTOR_DIVIDE_SCALAR_SQL = _with(EXAMPLE_ENTRIES_CTE) + """
+SELECT line_id, map_from_entries(list({'k': idx, 'v': value * (1.0 / 4.0)})) AS features FROM entries GROUP BY line_id"""
+
+VECTOR_ADD_SQL = _with(EXAMPLE_ENTRIES_CTE, FEATURE_MAPS_CTE) + """
+SELECT doc_id, map_from_entries(list({'k': idx, 'v': coalesce(a, 0.0) + coalesce(b, 0.0)})) AS features
+FROM (
+  SELECT p.doc_id, coalesce(f.idx, g.idx) AS idx, f.value AS a, g.value AS b
+  FROM pairs p
+  LEFT JOIN entries f ON f.line_id = p.l1
+  FULL OUTER JOIN entries g ON g.line_id = p.l2 AND g.idx = f.idx
+) WHERE doc_id IS NOT NULL GROUP BY doc_id"""
+
+VECTOR_SUBTRACT_SQL = VECTOR_ADD_SQL.replace("coalesce(a, 0.0) + coalesce(b, 0.0)", "coalesce(a, 0.0) - coalesce(b, 0.0)")
+
+LOSS_HISTORY_SQL = _with(CURRENT_LOSSES_CTE) + """
+SELECT run_id, CAST(count(*) AS INTEGER) AS n,
+       list({'time': loss_time, 'loss_val': loss_val} ORDER BY epoch) AS losses_val
+FROM cur WHERE loss_val IS NOT NULL GROUP BY run_id"""
+
+STREAM_LOSS_HISTORY_UPSERT_SQL = _with(CURRENT_LOSSES_CTE) + """
+SELECT run_id, arg_max(n_workers, epoch) AS n_workers, arg_max(subset_size, epoch) AS subset_size,
+       list({'epoch': epoch, 'time': loss_time, 'loss_val': loss_val} ORDER BY epoch) AS losses
+FROM cur WHERE loss_val IS NOT NULL GROUP BY run_id"""
+
 ORACLE_SQL = {
     "coordinate_sum_count": COORDINATE_SUM_COUNT_SQL,
     "merge_coordinate_stats": COORDINATE_SUM_COUNT_SQL,
@@ -487,4 +536,14 @@ ORACLE_SQL = {
     "accuracy_table": ACCURACY_TABLE_SQL,
     "scaling_speedup": SCALING_SPEEDUP_SQL,
     "upsert_run_registry": UPSERT_RUN_REGISTRY_SQL,
+    "ingest_vector_shards": INGEST_VECTOR_SHARDS_SQL,
+    "add_bias": ADD_BIAS_SQL,
+    "vector_add_scalar": VECTOR_ADD_SCALAR_SQL,
+    "vector_subtract_scalar": VECTOR_SUBTRACT_SCALAR_SQL,
+    "vector_scale": VECTOR_SCALE_SQL,
+    "vector_divide_scalar": VECTOR_DIVIDE_SCALAR_SQL,
+    "vector_add": VECTOR_ADD_SQL,
+    "vector_subtract": VECTOR_SUBTRACT_SQL,
+    "loss_history": LOSS_HISTORY_SQL,
+    "stream_loss_history_upsert": STREAM_LOSS_HISTORY_UPSERT_SQL,
 }
