@@ -31,8 +31,13 @@ def param_map(params, field: str, key: str = "run_id") -> str:
 
 
 def epoch_statement(stepping, pending, step: int, sample: bool, broadcast_weights: bool,
-                    train_view: str, val_view: str, weights_view: str) -> str:
-    """SQL for one epoch: next weights of `stepping` runs, validation totals of `pending` runs."""
+                    train_view: str, val_view: str, entries_view: str, weights_view: str) -> str:
+    """SQL for one epoch: next weights of `stepping` runs, validation totals of `pending` runs.
+
+    train_view and val_view hold (run_id, line_id, label) rows; entries_view holds
+    (line_id, idx, value); all three are partitioned alike by line_id, so the
+    lines-to-entries join is a hash join within partitions, with no exchange.
+    """
     hint = "/*+ BROADCAST(w) */" if broadcast_weights else ""
     parts = []
     if stepping:
@@ -54,14 +59,15 @@ FROM (
            CASE WHEN y * sum(value * wt) OVER e < 1 THEN y * value ELSE 0.0 END
              - 2.0 * lam * avg(wt) OVER e AS g
     FROM (
-      SELECT t.run_id, t.line_id, t.idx, t.value,
+      SELECT /*+ SHUFFLE_HASH(t) */ t.run_id, t.line_id, e.idx, e.value,
              CASE WHEN t.label THEN 1.0 ELSE -1.0 END AS y,
              CASE WHEN w.weight IS NULL THEN CAST(raise_error({_quote(OUT_OF_RANGE)}) AS DOUBLE)
                   ELSE w.weight END AS wt,
              {param_map(stepping, 'lam', 't.run_id')} AS lam
-      FROM {train_view} t LEFT JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
-        ON t.run_id = w.run_id AND t.idx = w.idx
-      WHERE t.run_id IN ({runs}) {sample_filter}
+      FROM (SELECT * FROM {train_view} t WHERE t.run_id IN ({runs}) {sample_filter}) t
+        JOIN {entries_view} e ON t.line_id = e.line_id
+        LEFT JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
+        ON t.run_id = w.run_id AND e.idx = w.idx
     )
     WINDOW e AS (PARTITION BY run_id, line_id)
     UNION ALL
@@ -82,11 +88,12 @@ SELECT run_id, CAST(s.idx AS INT) AS idx, s.weight FROM (
     SELECT run_id, greatest(0.0, 1.0 - y * margin) AS hinge, {lam} * sum_w2 / n_keys AS penalty,
            CASE WHEN (margin > 0 AND NOT isnan(margin)) = label THEN 1 ELSE 0 END AS correct
     FROM (
-      SELECT {hint} v.run_id, v.line_id, v.label, CASE WHEN v.label THEN 1.0 ELSE -1.0 END AS y,
-             sum(v.value * w.weight) AS margin, count(1) AS n_keys, sum(w.weight * w.weight) AS sum_w2
-      FROM {val_view} v JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
-        ON v.run_id = w.run_id AND v.idx = w.idx
-      WHERE v.run_id IN ({runs})
+      SELECT /*+ SHUFFLE_HASH(v) */ {hint} v.run_id, v.line_id, v.label, CASE WHEN v.label THEN 1.0 ELSE -1.0 END AS y,
+             sum(e.value * w.weight) AS margin, count(1) AS n_keys, sum(w.weight * w.weight) AS sum_w2
+      FROM (SELECT * FROM {val_view} WHERE run_id IN ({runs})) v
+        JOIN {entries_view} e ON v.line_id = e.line_id
+        JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
+        ON v.run_id = w.run_id AND e.idx = w.idx
       GROUP BY v.run_id, v.line_id, v.label
     )
   ) GROUP BY run_id
