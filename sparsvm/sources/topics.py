@@ -23,12 +23,16 @@ def topic_rows(lines: DataFrame) -> DataFrame:
 
 
 def ingest_topic_assignments(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the topics table and the quarantine of malformed lines under out_dir."""
+    """Write the topics table and the quarantine of malformed lines in one pass.
+
+    Rows go to out_dir/table=topics or out_dir/table=quarantine; both are returned.
+    """
     spark = lines.sparkSession
-    parsed = _parsed(lines).persist()
-    try:
-        parsed.where("valid").select("line_id", "topic", "doc_id").write.mode("overwrite").parquet(f"{out_dir}/topics")
-        parsed.where(~F.col("valid")).select("line_id", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out_dir}/topics"), spark.read.parquet(f"{out_dir}/quarantine")
+    table = F.when(F.col("valid"), F.lit("topics")).otherwise(F.lit("quarantine"))
+    out = _parsed(lines).withColumn("table", table)
+    out.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    written = spark.read.schema(out.schema).parquet(out_dir)
+    return (
+        written.where(F.col("table") == "topics").select("line_id", "topic", "doc_id"),
+        written.where(F.col("table") == "quarantine").select("line_id", "reason"),
+    )

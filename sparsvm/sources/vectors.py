@@ -92,17 +92,17 @@ def vector_examples(lines: DataFrame, max_index: int = config.DIMENSION) -> Data
 def ingest_vector_shards(lines: DataFrame, out_dir: str, max_index: int = config.DIMENSION) -> tuple[DataFrame, DataFrame]:
     """Parse, validate and write the examples and quarantine tables under out_dir.
 
-    Each line is parsed once: the parse is persisted (memory and disk) and both
-    tables are written from it. Returns the written tables read back.
+    One pass: every line is parsed once and written to out_dir/table=examples or
+    out_dir/table=quarantine, with no cache in between. Returns both tables read
+    back (each read prunes to its own folder).
     """
     spark = lines.sparkSession
-    parsed = parse_vector_lines(lines, max_index).persist()
-    try:
-        examples_of(parsed).write.mode("overwrite").parquet(f"{out_dir}/examples")
-        quarantine_of(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = parse_vector_lines(lines, max_index)
+    table = F.when(F.col("reason").isNull(), F.lit("examples")).otherwise(F.lit("quarantine"))
+    out = parsed.withColumn("table", table)
+    out.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    written = spark.read.schema(out.schema).parquet(out_dir)
     return (
-        spark.read.parquet(f"{out_dir}/examples"),
-        spark.read.parquet(f"{out_dir}/quarantine"),
+        written.where(F.col("table") == "examples").select(*EXAMPLE_COLUMNS),
+        written.where(F.col("table") == "quarantine").select("line_id", "shard", "reason"),
     )
