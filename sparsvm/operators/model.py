@@ -6,7 +6,7 @@ times the number of weight sets, so it is broadcast when that bound is small and
 shuffled otherwise. Per-example sums are aggregates keyed by the example; per-
 coordinate means are aggregates keyed by idx, combined on the map side.
 
-Semantics kept from the original job:
+Semantics of the model:
 - the margin is m = sum over stored keys of value * weight; prediction is m > 0;
 - the penalty of an example is lambda * mean over its stored keys of weight^2;
 - the regularizer term of the gradient is one scalar r = 2 lambda * mean of weights

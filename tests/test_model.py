@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparsvm.operators import model
 
+# Small made-up example tables with hand-worked losses and updates.
 FOUR = [(1, {0: 1.0, 1: 100.0, 2: 2.0}, True), (2, {0: 1.0, 1: -100.0, 2: 3.0}, True),
         (3, {0: 1.0, 1: 10.0, 2: 0.0}, False), (4, {0: 1.0, 1: -1000.0, 2: -10.0}, False)]
 THREE = [(1, {0: 1.0, 1: 2.0}, True), (2, {0: 1.0, 2: 1.0}, False), (3, {0: 1.0, 1: 1.0, 2: 0.0, 3: 4.0}, True)]

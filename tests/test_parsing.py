@@ -7,11 +7,14 @@ from sparsvm.sources import topics as T
 from sparsvm.sources import vectors as S
 
 
+# Vector and topic lines below are made up for the tests.
+
+
 def _lines(spark, values):
     return spark.createDataFrame([(i, "train", v) for i, v in enumerate(values)], "line_id bigint, shard string, value string")
 
 
-def test_reference_line_with_irregular_spaces_and_bias(spark):
+def test_line_with_irregular_spaces_and_bias(spark):
     df = _lines(spark, [" 1111 1:0.001 2:0.01  200:20.3 "])
     row = S.vector_examples(df).collect()[0]
     assert row.doc_id == 1111

@@ -1,4 +1,4 @@
-"""Sparse-vector algebra on map columns (values asserted by the original job's tests and derived)."""
+"""Sparse-vector algebra on map columns, against hand-worked values."""
 
 import math
 
