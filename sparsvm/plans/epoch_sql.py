@@ -30,13 +30,27 @@ def param_map(params, field: str, key: str = "run_id") -> str:
     return f"element_at(map({pairs}), {key})"
 
 
+def _source(view: str, entries_view: str | None, runs: str, row_filter: str = "") -> str:
+    """Rows (run_id, line_id, label, idx, value) of the given runs.
+
+    With entries_view, each run's (run_id, line_id, label) rows are joined to the
+    shared entries; both are partitioned alike by line_id, so this is a hash join
+    within partitions, with no exchange. Without it, `view` already holds entries.
+    """
+    lines = f"(SELECT * FROM {view} l WHERE l.run_id IN ({runs}) {row_filter})"
+    if entries_view is None:
+        return lines
+    return (f"(SELECT /*+ SHUFFLE_HASH(l) */ l.run_id, l.line_id, l.label, e.idx, e.value "
+            f"FROM {lines} l JOIN {entries_view} e ON l.line_id = e.line_id)")
+
+
 def epoch_statement(stepping, pending, step: int, sample: bool, broadcast_weights: bool,
-                    train_view: str, val_view: str, entries_view: str, weights_view: str) -> str:
+                    train_view: str, val_view: str, entries_view: str | None, weights_view: str) -> str:
     """SQL for one epoch: next weights of `stepping` runs, validation totals of `pending` runs.
 
-    train_view and val_view hold (run_id, line_id, label) rows; entries_view holds
-    (line_id, idx, value); all three are partitioned alike by line_id, so the
-    lines-to-entries join is a hash join within partitions, with no exchange.
+    train_view and val_view hold (run_id, line_id, label) rows joined to the shared
+    entries_view (line_id, idx, value), or, when entries_view is None, already hold
+    (run_id, line_id, label, idx, value).
     """
     hint = "/*+ BROADCAST(w) */" if broadcast_weights else ""
     parts = []
@@ -44,12 +58,12 @@ def epoch_statement(stepping, pending, step: int, sample: bool, broadcast_weight
         runs = _in_list([p.run_id for p in stepping])
         sample_filter = ""
         if sample:
-            fraction = param_map(stepping, "fraction", "t.run_id")
-            epoch = f"CAST({param_map(stepping, 'first_epoch', 't.run_id')} AS BIGINT) + {int(step)}"
-            seed = f"CAST({param_map(stepping, 'seed', 't.run_id')} AS BIGINT)"
+            fraction = param_map(stepping, "fraction", "l.run_id")
+            epoch = f"CAST({param_map(stepping, 'first_epoch', 'l.run_id')} AS BIGINT) + {int(step)}"
+            seed = f"CAST({param_map(stepping, 'seed', 'l.run_id')} AS BIGINT)"
             # The same hash draw as sparsvm.functions.draws.uniform('batch', seed, run_id, epoch, line_id).
-            draw = (f"CAST(conv(substring(md5(concat_ws(':', 'batch', CAST({seed} AS STRING), t.run_id, "
-                    f"CAST({epoch} AS STRING), CAST(t.line_id AS STRING))), 1, 8), 16, 10) AS BIGINT) / 4294967296.0")
+            draw = (f"CAST(conv(substring(md5(concat_ws(':', 'batch', CAST({seed} AS STRING), l.run_id, "
+                    f"CAST({epoch} AS STRING), CAST(l.line_id AS STRING))), 1, 8), 16, 10) AS BIGINT) / 4294967296.0")
             sample_filter = f"AND ({fraction} >= 1.0 OR {draw} < {fraction})"
         parts.append(f"""
 SELECT {hint} run_id, idx, weight + coalesce({param_map(stepping, 'eta')} * step, 0.0) AS weight
@@ -59,15 +73,14 @@ FROM (
            CASE WHEN y * sum(value * wt) OVER e < 1 THEN y * value ELSE 0.0 END
              - 2.0 * lam * avg(wt) OVER e AS g
     FROM (
-      SELECT /*+ SHUFFLE_HASH(t) */ t.run_id, t.line_id, e.idx, e.value,
+      SELECT t.run_id, t.line_id, t.idx, t.value,
              CASE WHEN t.label THEN 1.0 ELSE -1.0 END AS y,
              CASE WHEN w.weight IS NULL THEN CAST(raise_error({_quote(OUT_OF_RANGE)}) AS DOUBLE)
                   ELSE w.weight END AS wt,
              {param_map(stepping, 'lam', 't.run_id')} AS lam
-      FROM (SELECT * FROM {train_view} t WHERE t.run_id IN ({runs}) {sample_filter}) t
-        JOIN {entries_view} e ON t.line_id = e.line_id
+      FROM {_source(train_view, entries_view, runs, sample_filter)} t
         LEFT JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
-        ON t.run_id = w.run_id AND e.idx = w.idx
+        ON t.run_id = w.run_id AND t.idx = w.idx
     )
     WINDOW e AS (PARTITION BY run_id, line_id)
     UNION ALL
@@ -88,12 +101,11 @@ SELECT run_id, CAST(s.idx AS INT) AS idx, s.weight FROM (
     SELECT run_id, greatest(0.0, 1.0 - y * margin) AS hinge, {lam} * sum_w2 / n_keys AS penalty,
            CASE WHEN (margin > 0 AND NOT isnan(margin)) = label THEN 1 ELSE 0 END AS correct
     FROM (
-      SELECT /*+ SHUFFLE_HASH(v) */ {hint} v.run_id, v.line_id, v.label, CASE WHEN v.label THEN 1.0 ELSE -1.0 END AS y,
-             sum(e.value * w.weight) AS margin, count(1) AS n_keys, sum(w.weight * w.weight) AS sum_w2
-      FROM (SELECT * FROM {val_view} WHERE run_id IN ({runs})) v
-        JOIN {entries_view} e ON v.line_id = e.line_id
+      SELECT {hint} v.run_id, v.line_id, v.label, CASE WHEN v.label THEN 1.0 ELSE -1.0 END AS y,
+             sum(v.value * w.weight) AS margin, count(1) AS n_keys, sum(w.weight * w.weight) AS sum_w2
+      FROM {_source(val_view, entries_view, runs)} v
         JOIN (SELECT run_id, idx, weight FROM {weights_view} WHERE run_id IN ({runs})) w
-        ON v.run_id = w.run_id AND e.idx = w.idx
+        ON v.run_id = w.run_id AND v.idx = w.idx
       GROUP BY v.run_id, v.line_id, v.label
     )
   ) GROUP BY run_id
