@@ -484,6 +484,51 @@ SELECT run_id, arg_max(n_workers, epoch) AS n_workers, arg_max(subset_size, epoc
        list({'epoch': epoch, 'time': loss_time, 'loss_val': loss_val} ORDER BY epoch) AS losses
 FROM cur WHERE loss_val IS NOT NULL GROUP BY run_id"""
 
+SCAN_SPARSE_VECTORS_SQL = rf"""
+WITH sv AS (
+  SELECT line_id,
+         string_split_regex(regexp_replace(value, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+') AS toks
+  FROM vector_lines
+),
+svc AS (
+  SELECT line_id, toks,
+         toks[1] <> '' AND regexp_full_match(toks[1], '[0-9]+') AND TRY_CAST(toks[1] AS BIGINT) IS NOT NULL
+         AND len(list_filter(toks[2:], lambda t: NOT regexp_full_match(t, '[+-]?[0-9]+:{_NUM}(:.*)?'))) = 0
+         AND len(list_filter(toks[2:], lambda t:
+               TRY_CAST(regexp_extract(t, '^([+-]?[0-9]+):', 1) AS INTEGER) IS NULL)) = 0 AS valid
+  FROM sv
+),
+ent AS (SELECT line_id, unnest(toks[2:]) AS t, unnest(range(1, len(toks))) AS pos FROM svc WHERE valid),
+last AS (
+  SELECT line_id, CAST(regexp_extract(t, '^([+-]?[0-9]+):', 1) AS INTEGER) AS k,
+         arg_max(CAST(regexp_extract(t, '^[+-]?[0-9]+:([^:]*)', 1) AS DOUBLE), pos) AS v
+  FROM ent GROUP BY 1, 2
+),
+maps AS (SELECT line_id, map_from_entries(list({{'k': k, 'v': v}})) AS features FROM last GROUP BY line_id)
+SELECT s.line_id, s.valid, CASE WHEN s.valid THEN TRY_CAST(s.toks[1] AS BIGINT) END AS doc_id,
+       CASE WHEN s.valid THEN coalesce(m.features, MAP(CAST([] AS INTEGER[]), CAST([] AS DOUBLE[]))) END AS features
+FROM svc s LEFT JOIN maps m USING (line_id)"""
+
+VECTOR_ADD_DENSE_SQL = _with(EXAMPLE_ENTRIES_CTE) + """,
+means AS (SELECT idx, sum(value) / count(*) AS mean FROM entries GROUP BY idx),
+pos AS (
+  SELECT snapshot_id, unnest(weights) AS w, CAST(generate_subscripts(weights, 1) - 1 AS INTEGER) AS i
+  FROM weight_snapshots
+)
+SELECT p.snapshot_id, list(p.w + coalesce(m.mean, 0.0) ORDER BY p.i) AS weights
+FROM pos p LEFT JOIN means m ON m.idx = p.i GROUP BY p.snapshot_id"""
+
+VECTOR_DIVIDE_SQL = _with(EXAMPLE_ENTRIES_CTE, FEATURE_MAPS_CTE) + """
+SELECT p.doc_id, map_from_entries(list({'k': f.idx, 'v':
+         CASE WHEN coalesce(g.value, 0.0) = 0.0 THEN
+              CASE WHEN f.value > 0 THEN CAST('Infinity' AS DOUBLE)
+                   WHEN f.value < 0 THEN CAST('-Infinity' AS DOUBLE)
+                   ELSE CAST('NaN' AS DOUBLE) END
+              ELSE f.value / g.value END})) AS features
+FROM pairs p JOIN entries f ON f.line_id = p.l1
+LEFT JOIN entries g ON g.line_id = p.l2 AND g.idx = f.idx
+GROUP BY p.doc_id"""
+
 ORACLE_SQL = {
     "coordinate_sum_count": COORDINATE_SUM_COUNT_SQL,
     "merge_coordinate_stats": COORDINATE_SUM_COUNT_SQL,
@@ -546,4 +591,7 @@ ORACLE_SQL = {
     "vector_subtract": VECTOR_SUBTRACT_SQL,
     "loss_history": LOSS_HISTORY_SQL,
     "stream_loss_history_upsert": STREAM_LOSS_HISTORY_UPSERT_SQL,
+    "scan_sparse_vectors": SCAN_SPARSE_VECTORS_SQL,
+    "vector_add_dense": VECTOR_ADD_DENSE_SQL,
+    "vector_divide": VECTOR_DIVIDE_SQL,
 }
