@@ -529,6 +529,42 @@ FROM pairs p JOIN entries f ON f.line_id = p.l1
 LEFT JOIN entries g ON g.line_id = p.l2 AND g.idx = f.idx
 GROUP BY p.doc_id"""
 
+SNAPSHOT_CURVE_CTE = """
+val AS (
+  SELECT e.line_id, e.idx, e.value, l.label FROM entries e JOIN labels l USING (doc_id) WHERE e.shard = 'test_pt0'
+),
+pos AS (
+  SELECT snapshot_id, unnest(weights) AS w, CAST(generate_subscripts(weights, 1) - 1 AS INTEGER) AS i
+  FROM weight_snapshots
+),
+sterms AS (
+  SELECT p.snapshot_id, v.line_id, v.label, sum(v.value * p.w) AS margin, count(*) AS n_keys,
+         sum(p.w * p.w) AS sum_w2
+  FROM val v JOIN pos p ON p.i = v.idx GROUP BY 1, 2, 3
+),
+sagg AS (
+  SELECT snapshot_id,
+         (sum(greatest(0.0, 1.0 - CASE WHEN label THEN 1.0 ELSE -1.0 END * margin)) + sum(1e-5 * sum_w2 / n_keys))
+           / count(*) AS loss,
+         avg(CASE WHEN (margin > 0) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM sterms GROUP BY snapshot_id
+),
+curve AS (
+  SELECT s.snapshot_id, s.run_id, s.epoch,
+         CASE WHEN len(s.weights) > (SELECT max(idx) FROM val) THEN a.loss END AS loss,
+         CASE WHEN len(s.weights) > (SELECT max(idx) FROM val) THEN a.accuracy END AS accuracy
+  FROM weight_snapshots s LEFT JOIN sagg a USING (snapshot_id)
+)"""
+
+SNAPSHOT_LOSS_CURVE_SQL = _with(EXAMPLE_ENTRIES_CTE, TOPICS_CTE, SNAPSHOT_CURVE_CTE) + """
+SELECT snapshot_id, run_id, epoch, loss, accuracy FROM curve"""
+
+BEST_SNAPSHOT_PER_RUN_SQL = _with(EXAMPLE_ENTRIES_CTE, TOPICS_CTE, SNAPSHOT_CURVE_CTE) + """
+SELECT run_id, arg_min(snapshot_id, (loss, snapshot_id)) FILTER (WHERE loss IS NOT NULL) AS snapshot_id,
+       arg_min(epoch, (loss, snapshot_id)) FILTER (WHERE loss IS NOT NULL) AS epoch,
+       min(loss) AS loss, count(*) AS snapshots
+FROM curve GROUP BY run_id HAVING count(loss) > 0"""
+
 ORACLE_SQL = {
     "coordinate_sum_count": COORDINATE_SUM_COUNT_SQL,
     "merge_coordinate_stats": COORDINATE_SUM_COUNT_SQL,
@@ -594,4 +630,6 @@ ORACLE_SQL = {
     "scan_sparse_vectors": SCAN_SPARSE_VECTORS_SQL,
     "vector_add_dense": VECTOR_ADD_DENSE_SQL,
     "vector_divide": VECTOR_DIVIDE_SQL,
+    "snapshot_loss_curve": SNAPSHOT_LOSS_CURVE_SQL,
+    "best_snapshot_per_run": BEST_SNAPSHOT_PER_RUN_SQL,
 }
