@@ -565,6 +565,44 @@ SELECT run_id, arg_min(snapshot_id, (loss, snapshot_id)) FILTER (WHERE loss IS N
        min(loss) AS loss, count(*) AS snapshots
 FROM curve GROUP BY run_id HAVING count(loss) > 0"""
 
+RUN_SUMMARY_SQL = _with(EXAMPLE_ENTRIES_CTE, TOPICS_CTE, CURRENT_LOSSES_CTE) + """,
+latest AS (
+  SELECT run_id, arg_max(snapshot_id, (epoch, snapshot_id)) AS snapshot_id FROM weight_snapshots GROUP BY run_id
+),
+lpos AS (
+  SELECT s.snapshot_id, len(s.weights) AS length, unnest(s.weights) AS w,
+         CAST(generate_subscripts(s.weights, 1) - 1 AS INTEGER) AS i
+  FROM weight_snapshots s WHERE s.snapshot_id IN (SELECT snapshot_id FROM latest)
+),
+lab AS (
+  SELECT e.line_id, e.idx, e.value, l.label, CASE WHEN e.shard = 'train' THEN 'train' ELSE 'test' END AS part
+  FROM entries e JOIN labels l USING (doc_id)
+),
+margins AS (
+  SELECT p.snapshot_id, a.part, a.line_id, a.label, sum(a.value * p.w) AS margin
+  FROM lab a JOIN lpos p ON p.i = a.idx GROUP BY 1, 2, 3, 4
+),
+acc AS (
+  SELECT snapshot_id, part, avg(CASE WHEN (margin > 0) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM margins GROUP BY 1, 2
+),
+maxes AS (SELECT part, max(idx) AS m FROM lab GROUP BY part),
+ok AS (
+  SELECT s.snapshot_id, x.part, len(s.weights) > x.m AS fits
+  FROM weight_snapshots s CROSS JOIN maxes x WHERE s.snapshot_id IN (SELECT snapshot_id FROM latest)
+),
+cfg AS (
+  SELECT run_id, arg_max(n_workers, epoch) AS n_workers, arg_max(subset_size, epoch) AS subset_size,
+         CAST(max(epoch) AS INTEGER) AS epochs_run
+  FROM cur GROUP BY run_id
+)
+SELECT l.run_id, l.snapshot_id, c.n_workers, c.subset_size, c.epochs_run,
+       (SELECT CASE WHEN o.fits THEN a.accuracy END FROM acc a JOIN ok o USING (snapshot_id, part)
+        WHERE a.snapshot_id = l.snapshot_id AND a.part = 'train') AS accuracy_train,
+       (SELECT CASE WHEN o.fits THEN a.accuracy END FROM acc a JOIN ok o USING (snapshot_id, part)
+        WHERE a.snapshot_id = l.snapshot_id AND a.part = 'test') AS accuracy_test
+FROM latest l LEFT JOIN cfg c USING (run_id)"""
+
 ORACLE_SQL = {
     "coordinate_sum_count": COORDINATE_SUM_COUNT_SQL,
     "merge_coordinate_stats": COORDINATE_SUM_COUNT_SQL,
@@ -632,4 +670,5 @@ ORACLE_SQL = {
     "vector_divide": VECTOR_DIVIDE_SQL,
     "snapshot_loss_curve": SNAPSHOT_LOSS_CURVE_SQL,
     "best_snapshot_per_run": BEST_SNAPSHOT_PER_RUN_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
 }
