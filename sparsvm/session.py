@@ -13,21 +13,25 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir, set up as the checkpoint folder.
+    """The shared folder for checkpoints and job outputs.
 
-    On a cluster the folder must be named by the session. Only a local session
-    without the setting gets a fresh folder of its own.
+    It is spark.checkpoint.dir when the session names it, else a checkpoint folder
+    already set on the SparkContext. On a cluster one of them must name a shared
+    folder; only a local session without either gets a new temporary folder.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="sparsvm-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
-    return base.rstrip("/")
+    if base:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(base)
+        return base.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="sparsvm-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
