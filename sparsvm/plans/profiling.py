@@ -9,27 +9,32 @@ from pyspark.sql import functions as F
 def corpus_shard_profile(parsed: DataFrame) -> DataFrame:
     """Per shard: lines, valid, quarantined, distinct stories, stored entries, sizes.
 
-    `parsed` is every line with its parse outcome (reason null when valid). Distinct
-    stories come from a separate (shard, doc_id) aggregate, so no set of ids is
-    collected per shard.
+    `parsed` is every line with its parse outcome (reason null when valid). One
+    pass: lines are first reduced per (shard, doc_id), which also yields the
+    distinct stories, then per shard; both steps are partial aggregates, so a story
+    stored very often is collapsed before any shuffle.
     """
     valid = F.col("reason").isNull()
     size = F.when(valid, F.size("features"))
-    counts = parsed.groupBy("shard").agg(
+    per_story = parsed.groupBy("shard", "doc_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(valid).alias("valid"),
         F.sum(size).alias("entries"),
         F.max(size).alias("max_size"),
     )
-    stories = (
-        parsed.where(valid).select("shard", "doc_id").distinct().groupBy("shard").agg(F.count(F.lit(1)).alias("stories"))
+    counts = per_story.groupBy("shard").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("valid").alias("valid"),
+        F.count_if(F.col("doc_id").isNotNull() & (F.col("valid") > 0)).alias("stories"),
+        F.sum("entries").alias("entries"),
+        F.max("max_size").alias("max_size"),
     )
-    return counts.join(stories, "shard", "left").select(
+    return counts.select(
         "shard",
-        "lines",
-        "valid",
-        (F.col("lines") - F.col("valid")).alias("quarantined"),
-        F.coalesce(F.col("stories"), F.lit(0)).cast("long").alias("stories"),
+        F.col("lines").cast("long").alias("lines"),
+        F.col("valid").cast("long").alias("valid"),
+        (F.col("lines") - F.col("valid")).cast("long").alias("quarantined"),
+        F.col("stories").cast("long").alias("stories"),
         F.coalesce(F.col("entries"), F.lit(0)).cast("long").alias("entries"),
         F.when(F.col("valid") > 0, F.col("entries") / F.col("valid")).alias("avg_size"),
         F.col("max_size").cast("int").alias("max_size"),
