@@ -297,7 +297,8 @@ def margin_histogram(spark: SparkSession, data_dir: str, snapshot_id: int | None
 
 def roc_auc_by_split(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
                      topic: str = config.TOPIC) -> DataFrame:
-    return evaluation.roc_auc(_corpus(spark, data_dir, topic), _weights(spark, data_dir, snapshot_id))
+    return evaluation.roc_auc(_corpus(spark, data_dir, topic), _weights(spark, data_dir, snapshot_id),
+                              work_dir(spark, "score-counts"))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:

@@ -46,15 +46,15 @@ def running_sum_below(df: DataFrame, group: str, score: str, value: str, out: st
     ).drop("_off", "rng")
 
 
-def area_under_curve(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
-    """Per group: positives, negatives and the ROC AUC of `score` for boolean `label`.
-
-    auc is the share of (positive, negative) pairs where the positive scores higher,
-    ties counting one half; null when either class is empty. Pairs are never formed.
-    """
-    per_score = df.groupBy(group, score).agg(
+def score_counts(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
+    """Positives and negatives per (group, score): at most one row per distinct score."""
+    return df.groupBy(group, score).agg(
         F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg")
     )
+
+
+def area_from_counts(per_score: DataFrame, group: str, score: str) -> DataFrame:
+    """Per group: positives, negatives and ROC AUC from score_counts rows."""
     ranked = running_sum_below(per_score, group, score, "neg", "neg_below")
     contrib = F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))
     agg = ranked.groupBy(group).agg(
@@ -67,3 +67,12 @@ def area_under_curve(df: DataFrame, group: str, score: str, label: str) -> DataF
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
     )
+
+
+def area_under_curve(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
+    """Per group: positives, negatives and the ROC AUC of `score` for boolean `label`.
+
+    auc is the share of (positive, negative) pairs where the positive scores higher,
+    ties counting one half; null when either class is empty. Pairs are never formed.
+    """
+    return area_from_counts(score_counts(df, group, score, label), group, score)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sparsvm import config
 from sparsvm.operators import model
-from sparsvm.operators.ranking import area_under_curve
+from sparsvm.operators.ranking import area_from_counts, score_counts
+from sparsvm.session import cut_lineage
 
 
 def score_examples(examples: DataFrame, weights: DataFrame) -> DataFrame:
@@ -54,9 +55,18 @@ def margin_histogram(corpus: DataFrame, weights: DataFrame, width: float = 0.5)
     return terms.groupBy("shard", "label", bin_low.alias("bin_low")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def roc_auc(corpus: DataFrame, weights: DataFrame) -> DataFrame:
+def roc_auc(corpus: DataFrame, weights: DataFrame, work_path: str | None = None) -> DataFrame:
+    """ROC AUC of the margins per shard.
+
+    With work_path, the per-score counts (at most one row per distinct margin) are
+    written there once, so the quantile pass and the running-sum pass read that
+    small table instead of each recomputing the margins from the raw lines.
+    """
     terms = labelled_terms(corpus, weights)
-    return area_under_curve(terms, "shard", "margin", "label")
+    counts = score_counts(terms, "shard", "margin", "label")
+    if work_path is not None:
+        counts = cut_lineage(counts, work_path)
+    return area_from_counts(counts, "shard", "margin")
 
 
 def margin_quantiles(examples: DataFrame, weights: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99),
