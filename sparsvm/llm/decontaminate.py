@@ -133,8 +133,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     candidates = (
         spots.join(items, "item_no").groupBy("doc_id", "text_hash").agg(F.collect_list(found).alias("candidates"))
     )
+    candidates = stored(candidates, "benchmark-candidates")
+    # With few candidates their words are sent to the documents, else both are shuffled.
+    n_words = candidates.select(F.sum(F.size(F.flatten("candidates.words")))).first()[0] or 0
+    candidates = broadcast_if_small(candidates, n_words, TERM_BYTES)
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_hash") == F.col("c.text_hash"))
-    both = docs.alias("d").join(stored(candidates, "benchmark-candidates").alias("c"), same, "left")
+    both = docs.alias("d").join(candidates.alias("c"), same, "left")
     both = both.select("d.doc_id", "c.candidates", words_of(F.col("d.text")).alias("words"))
     hits = F.transform("candidates", lambda c: F.struct(c.item_id.alias("item_id"), _occurrences(c).alias("at")))
     both = both.select("doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
