@@ -509,21 +509,24 @@ def snapshot_loss_curve(spark: SparkSession, data_dir: str, topic: str = config.
 
 def best_snapshot_per_run(spark: SparkSession, data_dir: str, topic: str = config.TOPIC) -> DataFrame:
     curve = snapshot_loss_curve(spark, data_dir, topic)
-    counts = curve.groupBy("run_id").agg(F.count(F.lit(1)).alias("snapshots"))
-    best = curve.where(F.col("loss").isNotNull()).groupBy("run_id").agg(
-        F.min(F.struct("loss", "snapshot_id", "epoch")).alias("b"))
-    return best.join(counts, "run_id").select("run_id", "b.snapshot_id", "b.epoch", "b.loss", "snapshots")
+    eligible = F.when(F.col("loss").isNotNull(), F.struct("loss", "snapshot_id", "epoch"))
+    best = curve.groupBy("run_id").agg(F.min(eligible).alias("b"), F.count(F.lit(1)).alias("snapshots"))
+    return best.where(F.col("b").isNotNull()).select("run_id", "b.snapshot_id", "b.epoch", "b.loss", "snapshots")
 
 
 def run_summary(spark: SparkSession, data_dir: str, topic: str = config.TOPIC) -> DataFrame:
-    """Latest snapshot of every run, its configuration from the loss events and its accuracy."""
+    """Latest snapshot of every run, its configuration from the loss events and its accuracy.
+
+    Both accuracies are null when a story of either part stores a key beyond the snapshot.
+    """
     snaps = _snapshots(spark, data_dir)
     latest_keys = snaps.groupBy("run_id").agg(F.max(F.struct("epoch", "snapshot_id")).alias("k")).select(
         "run_id", F.col("k.snapshot_id").alias("snapshot_id"))
     latest = snaps.join(latest_keys.select("snapshot_id"), "snapshot_id", "left_semi")
     corpus = _corpus(spark, data_dir, topic)
-    acc = snapshots_plan.evaluate_snapshots(corpus, latest, "part").groupBy("snapshot_id").pivot(
-        "part", ["train", "test"]).agg(F.first("accuracy"))
+    whole = F.count(F.lit(1)) == F.count("n")
+    acc = snapshots_plan.evaluate_snapshots(corpus, latest, "part").groupBy("snapshot_id").agg(
+        *[F.when(whole, F.max(F.when(F.col("part") == p, F.col("accuracy")))).alias(p) for p in ("train", "test")])
     cur = _current(spark, data_dir).groupBy("run_id").agg(
         F.max(F.struct("epoch", "n_workers", "subset_size")).alias("c"))
     return latest_keys.join(cur, "run_id", "left").join(acc, "snapshot_id", "left").select(

@@ -112,13 +112,17 @@ def example_losses(terms: DataFrame, label: Column, lam: float | Column) -> Data
     )
 
 
-def objective_by(losses: DataFrame, *group: str) -> DataFrame:
-    """One pass: n, hinge, penalty, loss = (hinge + penalty) / n, correct, accuracy."""
+def objective_by(losses: DataFrame, *group: str, flag: str | None = None) -> DataFrame:
+    """One pass: n, hinge, penalty, loss = (hinge + penalty) / n, correct, accuracy.
+
+    flag names a boolean column; the result then has it too, true if any row's is.
+    """
     agg = losses.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("hinge").alias("hinge"),
         F.sum("penalty").alias("penalty"),
         F.sum("correct").alias("correct"),
+        *([F.bool_or(flag).alias(flag)] if flag else []),
     )
     return agg.withColumn("loss", (F.col("hinge") + F.col("penalty")) / F.col("n")).withColumn(
         "accuracy", F.col("correct") / F.col("n")

@@ -86,7 +86,7 @@ def scaling_speedup(runs: DataFrame, target: float = 0.25) -> DataFrame:
     )
     return cells.join(base, ["running_mode", "subset_size"], "left").select(
         "running_mode", "subset_size", "n_workers", "runs", "reached", "best_time_s",
-        (F.col("base") / F.col("best_time_s")).alias("speedup"),
+        F.try_divide("base", "best_time_s").alias("speedup"),
     )
 
 

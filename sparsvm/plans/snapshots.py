@@ -2,18 +2,20 @@
 
 A snapshot row holds a whole model (one weight per index), so per-snapshot
 statistics are array functions within the row; comparisons between snapshots and
-evaluations on examples are joins by snapshot and index.
+evaluations look the weights up by position within the row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparsvm import config
 from sparsvm.operators import model
-from sparsvm.session import broadcast_if_small
+from sparsvm.session import BROADCAST_LIMIT_BYTES
 
 
 def snapshot_sparsity(snaps: DataFrame) -> DataFrame:
@@ -74,28 +76,42 @@ def snapshot_drift(snaps: DataFrame) -> DataFrame:
     )
 
 
+def _terms(features: Column, weights: Column) -> Column:
+    """margin and sum_w2 of one example under one model; null when a key has no weight."""
+    return F.aggregate(
+        F.map_entries(features),
+        F.struct(F.lit(0.0).alias("margin"), F.lit(0.0).alias("sum_w2")),
+        lambda t, e: F.struct(
+            (t.margin + e.value * F.get(weights, e.key)).alias("margin"),
+            (t.sum_w2 + F.get(weights, e.key) * F.get(weights, e.key)).alias("sum_w2"),
+        ),
+    )
+
+
 def evaluate_snapshots(corpus: DataFrame, snaps: DataFrame, group: str, lam: float = config.LAMBDA) -> DataFrame:
     """Per (snapshot_id, group value): n, hinge, penalty, loss, correct, accuracy.
 
     Results are null for a snapshot shorter than the largest index stored by the
     group's examples (a key without a weight).
+
+    Snapshots go to the examples in blocks that fit a broadcast. Each example is
+    evaluated in place under every snapshot of a block, so only sums are shuffled.
     """
-    ents = corpus.select(group, "line_id", "label", F.explode("features").alias("idx", "value"))
-    weights = model.snapshot_weights(snaps).select("snapshot_id", "idx", "weight")
-    n_snaps = snaps.count()
-    w = broadcast_if_small(weights, rows=n_snaps * config.MODEL_LENGTH, row_bytes=40)
-    joined = ents.join(w, "idx")
-    terms = joined.groupBy("snapshot_id", group, "line_id", "label").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("margin"),
-        F.count(F.lit(1)).alias("n_keys"),
-        F.sum(F.col("weight") * F.col("weight")).alias("sum_w2"),
-    )
-    res = model.objective_by(model.example_losses(terms, F.col("label"), lam), "snapshot_id", group)
-    max_idx = ents.groupBy(group).agg(F.max("idx").alias("max_idx"))
-    lengths = snaps.select("snapshot_id", F.size("weights").alias("length"))
-    ok = (F.col("max_idx") < F.col("length"))
-    full = res.join(lengths, "snapshot_id").join(max_idx, group)
-    return full.select(
+    size = snaps.agg(F.sum(F.size("weights") * 8 + 100)).first()[0] or 0
+    blocks = max(1, -(-2 * size // BROADCAST_LIMIT_BYTES))  # half full on average, as a hash deals them out
+    examples = corpus.select(group, "label", "features")
+    parts = []
+    for block in range(blocks):
+        own = snaps.where(F.pmod(F.xxhash64("snapshot_id"), F.lit(blocks)) == block).select("snapshot_id", "weights")
+        pairs = examples.crossJoin(F.broadcast(own))
+        parts.append(pairs.select(
+            "snapshot_id", group, "label", F.size("features").alias("n_keys"),
+            F.inline(F.array(_terms(F.col("features"), F.col("weights")))),
+        ))
+    terms = reduce(DataFrame.unionByName, parts)
+    losses = model.example_losses(terms, F.col("label"), lam).withColumn("missing", F.col("margin").isNull())
+    res = model.objective_by(losses, "snapshot_id", group, flag="missing")
+    return res.select(
         "snapshot_id", group,
-        *[F.when(ok, F.col(c)).alias(c) for c in ("n", "hinge", "penalty", "loss", "correct", "accuracy")],
+        *[F.when(~F.col("missing"), F.col(c)).alias(c) for c in ("n", "hinge", "penalty", "loss", "correct", "accuracy")],
     )

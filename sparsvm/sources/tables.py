@@ -38,15 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def spread_small_input(df: DataFrame, most: int = 8) -> DataFrame:
+    """Spread a scan of fewer partitions than `most` over the cluster's cores.
 
     Parsing vector lines is CPU-heavy and narrow, so a file stored as one row group
-    would otherwise be parsed by one task. Large inputs already split into many
-    partitions and are left alone (no shuffle).
+    would otherwise be parsed by one task. `most` bounds what is ever shuffled here
+    to that many times spark.sql.files.maxPartitionBytes, on a cluster of any size.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, most):
         return df.repartition(cores)
     return df
 

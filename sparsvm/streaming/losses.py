@@ -95,13 +95,14 @@ class LossStreamJob:
         self.current.write(changed, batch_id)
         if not self.derived:
             return
-        touched = changed.select("run_id").distinct()
+        # Read from the batch as written, so the stream's state is computed only once.
+        touched = self.current.batch(self.spark, batch_id).select("run_id").distinct()
         current = self.current.read(self.spark, CURRENT_SCHEMA, keys=touched)
         for name, table in self.derived.items():
             fn, _ = DERIVED[name]
             # A run's rows are replaced as a whole, so a window emptied by a re-sent
-            # epoch disappears; every touched run keeps a marker row via its key.
-            table.write(fn(current, self.params), batch_id)
+            # epoch disappears, and so does a run that is left without any result.
+            table.write(fn(current, self.params), batch_id, touched)
 
     def run(self, data_dir: str, files_per_batch: int | None = None) -> None:
         events = read_stream(self.spark, data_dir, "epoch_losses", files_per_batch)

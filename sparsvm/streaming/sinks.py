@@ -53,31 +53,46 @@ class UpsertTable:
     def bucket_of(self, col) -> "F.Column":
         return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
+        """Write a batch's rows; keys of touched that df lacks lose the rows they had.
+
+        A repeated batch never reads its own first attempt, only the batches before it.
+        """
         spark = df.sparkSession
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+        df = df.withColumn("deleted", F.lit(False))
+        if touched is not None:
+            gone = touched.join(df.select(*self.keys), self.keys, "left_anti").withColumn("deleted", F.lit(True))
+            df = df.unionByName(gone, allowMissingColumns=True)
+        full = bool(self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0)
+        if full:
             changed = df.withColumn("batch", F.lit(batch_id).cast("long"))
-            merged = self._merged(spark, self._rows(spark), changed)
-            if merged is not None:
-                df = merged.drop("batch", "bucket")
-            full = True
-        else:
-            full = False
+            merged = self._merged(spark, self._rows(spark, before=batch_id), changed)
+            df = merged.where(~F.col("deleted")).drop("batch", "bucket")
         out = df.withColumn("bucket", self.bucket_of(F.col(self.keys[0])))
         out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch={batch_id}")
         if full:
             spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
                 f"{self.path}_full/batch={batch_id}")
 
-    def _last_full(self, spark: SparkSession) -> int:
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows as a batch wrote them; a batch that wrote the table anew has all rows."""
+        return spark.read.parquet(f"{self.path}/batch={batch_id}")
+
+    def _last_full(self, spark: SparkSession, before: int | None) -> int:
         if not _exists(spark, f"{self.path}_full"):
             return -1
-        return spark.read.parquet(f"{self.path}_full").agg(F.max("batch")).first()[0]
+        marks = spark.read.parquet(f"{self.path}_full")
+        if before is not None:
+            marks = marks.where(F.col("batch") < before)
+        found = marks.agg(F.max("batch")).first()[0]
+        return -1 if found is None else found
 
-    def _rows(self, spark: SparkSession, bucket_keys: DataFrame | None = None) -> DataFrame | None:
+    def _rows(self, spark: SparkSession, bucket_keys: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
         if not _exists(spark, self.path):
             return None
-        rows = spark.read.parquet(self.path).where(F.col("batch") >= F.lit(self._last_full(spark)))
+        rows = spark.read.parquet(self.path).where(F.col("batch") >= F.lit(self._last_full(spark, before)))
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
         if bucket_keys is not None:
             wanted = [r[0] for r in bucket_keys.select(self.bucket_of(F.col(self.keys[0]))).distinct().collect()]
             rows = rows.where(F.col("bucket").isin(wanted))
@@ -99,7 +114,7 @@ class UpsertTable:
             return spark.createDataFrame([], schema)
         if keys is not None:
             merged = merged.join(keys.select(self.keys[0]).distinct(), self.keys[0], "left_semi")
-        return merged.drop("batch", "bucket")
+        return merged.where(~F.col("deleted")).drop("batch", "bucket", "deleted")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -9,6 +9,7 @@ from compare import compare
 from sparsvm import jobs
 from sparsvm.oracles import COORDINATE_SUM_COUNT_SQL, DEDUPE_LOSS_EVENTS_SQL, STREAM_EARLY_STOPPING_SQL
 from sparsvm.streaming.losses import LossStreamJob
+from sparsvm.streaming.sinks import UpsertTable
 from sparsvm.streaming.vectors import CoordinateStatsStream, ScoringStream
 
 
@@ -58,3 +59,26 @@ def test_vector_streams_count_each_line_once(spark, sf001, tmp_path):
     assert scored.count() + quarantined.count() == lines
     assert scored.select("line_id").distinct().count() == scored.count()
     assert quarantined.where(F.col("reason") == "index out of range").count() > 0
+
+
+def upsert(spark, rows):
+    return spark.createDataFrame(rows, "run_id string, value int")
+
+
+def test_a_repeated_batch_leaves_the_table_as_it_is(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "table"), ["run_id"], compact_every=2)
+    for batch, value in enumerate([1, 2, 3]):
+        table.write(upsert(spark, [("a", value), (f"b{batch}", value)]), batch)
+    before = sorted(map(tuple, table.read(spark).collect()))
+    for _ in range(2):  # batch 2 writes the whole table anew
+        table.write(upsert(spark, [("a", 3), ("b2", 3)]), 2)
+    assert sorted(map(tuple, table.read(spark).collect())) == before == [("a", 3), ("b0", 1), ("b1", 2), ("b2", 3)]
+
+
+def test_touched_keys_without_rows_are_deleted(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "table"), ["run_id"], compact_every=2)
+    table.write(upsert(spark, [("a", 1), ("b", 1)]), 0)
+    table.write(upsert(spark, [("c", 1)]), 1, touched=upsert(spark, [("a", 0), ("c", 0)]).select("run_id"))
+    assert sorted(r.run_id for r in table.read(spark).collect()) == ["b", "c"]
+    table.write(upsert(spark, []), 2, touched=upsert(spark, [("b", 0)]).select("run_id"))
+    assert [r.run_id for r in table.read(spark).collect()] == ["c"]
