@@ -257,8 +257,13 @@ def sgd_step(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
     return model.sgd_step(model.entries(train, keep=("label",)), weights, eta, lam)
 
 
+def _labelled_terms(spark, data_dir, snapshot_id, topic, lam=config.LAMBDA):
+    labels = C.topic_labels(_topics(spark, data_dir), topic)
+    return evaluation.labelled_terms(_examples(spark, data_dir), labels, _weights(spark, data_dir, snapshot_id), lam)
+
+
 def _evaluate(spark, data_dir, snapshot_id, topic, lam):
-    return evaluation.evaluate_by_shard(_corpus(spark, data_dir, topic), _weights(spark, data_dir, snapshot_id), lam)
+    return evaluation.evaluate_by_shard(_labelled_terms(spark, data_dir, snapshot_id, topic, lam))
 
 
 def hinge_loss(spark: SparkSession, data_dir: str, snapshot_id: int | None = None, topic: str = config.TOPIC) -> DataFrame:
@@ -287,18 +292,25 @@ def evaluate_snapshot(spark: SparkSession, data_dir: str, snapshot_id: int | Non
 
 def confusion_matrix_by_split(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
                               topic: str = config.TOPIC) -> DataFrame:
-    return evaluation.confusion_matrix(_corpus(spark, data_dir, topic), _weights(spark, data_dir, snapshot_id))
+    return evaluation.confusion_matrix(_labelled_terms(spark, data_dir, snapshot_id, topic))
 
 
 def margin_histogram(spark: SparkSession, data_dir: str, snapshot_id: int | None = None, topic: str = config.TOPIC,
                      width: float = 0.5) -> DataFrame:
-    return evaluation.margin_histogram(_corpus(spark, data_dir, topic), _weights(spark, data_dir, snapshot_id), width)
+    return evaluation.margin_histogram(_labelled_terms(spark, data_dir, snapshot_id, topic), width)
 
 
 def roc_auc_by_split(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
                      topic: str = config.TOPIC) -> DataFrame:
-    return evaluation.roc_auc(_corpus(spark, data_dir, topic), _weights(spark, data_dir, snapshot_id),
-                              work_dir(spark, "score-counts"))
+    return evaluation.roc_auc(_labelled_terms(spark, data_dir, snapshot_id, topic), work_dir(spark, "score-counts"))
+
+
+def explain_misclassified_stories(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
+                                  topic: str = config.TOPIC, k: int = 10) -> DataFrame:
+    """The k features that pushed each wrongly classified story furthest to the wrong side."""
+    snapshot = model.select_snapshot(read_table(spark, data_dir, "weight_snapshots"), snapshot_id)
+    labels = C.topic_labels(_topics(spark, data_dir), topic)
+    return evaluation.explain_misclassified(_examples(spark, data_dir), labels, snapshot, k)
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> DataFrame:

@@ -217,6 +217,15 @@ SELECT shard, count(*) FILTER (WHERE label) AS positives, count(*) FILTER (WHERE
          / (count(*) FILTER (WHERE label) * count(*) FILTER (WHERE NOT label)) END AS auc
 FROM ranked GROUP BY shard"""
 
+EXPLAIN_MISCLASSIFIED_STORIES_SQL = _with(EXAMPLE_ENTRIES_CTE, TOPICS_CTE, SNAPSHOT_CTE, TERMS_CTE) + """,
+pushes AS (
+  SELECT t.line_id, t.doc_id, t.shard, t.label, t.margin, e.idx,
+         CASE WHEN t.label THEN -e.value * w.weight ELSE e.value * w.weight END AS push
+  FROM lterms t JOIN entries e USING (line_id) JOIN w USING (idx) WHERE t.prediction <> t.label
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY line_id ORDER BY push DESC, idx) AS INTEGER) AS rank FROM pushes)
+SELECT line_id, rank, doc_id, shard, label, margin, idx, push FROM ranked WHERE rank <= 10"""
+
 EXAMPLE_GRADIENTS_SQL = _with(EXAMPLE_ENTRIES_CTE, TOPICS_CTE, SNAPSHOT_CTE, TERMS_CTE) + """
 SELECT e.line_id, e.idx,
        CASE WHEN t.y * t.margin < 1 THEN t.y * e.value ELSE 0.0 END - 2 * 1e-5 * t.sum_w / t.n_keys AS g
@@ -634,6 +643,7 @@ ORACLE_SQL = {
     "accuracy": ACCURACY_SQL,
     "confusion_matrix_by_split": CONFUSION_MATRIX_BY_SPLIT_SQL,
     "margin_histogram": MARGIN_HISTOGRAM_SQL,
+    "explain_misclassified_stories": EXPLAIN_MISCLASSIFIED_STORIES_SQL,
     "roc_auc_by_split": ROC_AUC_BY_SPLIT_SQL,
     "example_gradients": EXAMPLE_GRADIENTS_SQL,
     "sgd_step": SGD_STEP_SQL,
