@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsvm.llm.common import read_table, stored
@@ -24,13 +25,45 @@ REPEATED = 0  # bucket of a word that follows itself
 # The labellers' limits are wide, so that good texts rarely get a bad vote. The
 # estimates may not go above this rate, or else a common fault could pass for good.
 MOST_FALSE_ALARMS = 0.001
-LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# What labellers count, by kind: signs of markup or code, capitals, marks, digits and stops.
+COUNTED = ["#$%&*|<>{}[]=_~^\\@+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "!?", "0123456789", ".,"]
 
 
-def _share(text: Column, characters: str) -> Column:
-    """The share of a text's characters that are among the given ones."""
-    left = F.char_length(F.translate(text, characters, ""))
-    return 1 - left / F.greatest(F.char_length(text), F.lit(1))
+def _kinds_of_bytes() -> np.ndarray:
+    """For each UTF-8 byte: whether it begins a character, then whether it is of each counted kind."""
+    kinds = np.zeros((256, 1 + len(COUNTED)), np.int64)
+    kinds[:, 0] = [not 0x80 <= b < 0xC0 for b in range(256)]
+    for k, characters in enumerate(COUNTED, 1):
+        kinds[list(characters.encode()), k] = 1
+    return kinds
+
+
+def _measures(texts: list[str | None], kinds: np.ndarray) -> np.ndarray:
+    """Words, distinct words, characters and characters of each counted kind, one row per text."""
+    found = np.zeros((len(texts), 2 + kinds.shape[1]), np.int64)
+    for i, text in enumerate(texts):
+        if text:
+            words = text.split()
+            found[i, :2] = len(words), len(set(words))
+            found[i, 2:] = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256) @ kinds
+    return found
+
+
+def _votes(measures: np.ndarray) -> np.ndarray:
+    """The labellers' votes, one row per text."""
+    n, distinct, size = measures[:, :3].T
+    signs, capitals, marks, digits, stops = (measures[:, 3:] / np.maximum(size, 1)[:, None]).T
+    mean = size / np.maximum(n, 1)
+    rules = [  # good, bad
+        (signs < 0.005, signs > 0.03),
+        ((capitals >= 0.005) & (capitals <= 0.06), capitals > 0.25),
+        (marks < 0.01, marks > 0.04),
+        (digits < 0.03, digits > 0.15),
+        ((mean >= 3.5) & (mean <= 9), (mean > 12) | (mean < 2.5)),
+        (distinct > 0.4 * n, distinct < 0.2 * np.minimum(n, 1000)),
+        ((stops >= 0.008) & (stops <= 0.05), (stops < 0.002) | (stops > 0.15)),
+    ]
+    return np.column_stack([np.where(n < 5, 0, np.where(bad, -1, good)) for good, bad in rules]).astype(np.int32)
 
 
 def votes(docs: DataFrame) -> DataFrame:
@@ -38,32 +71,21 @@ def votes(docs: DataFrame) -> DataFrame:
 
     The labellers look at signs, capitals, digits, the length of words, the variety of
     words, and sentence ends. Most of them see only the first kind of fault, so their
-    votes overlap but differ. A text of fewer than 5 words gets no vote but on length.
+    votes overlap but differ. A text of fewer than 5 words, null included, gets no vote.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.split(text, r"\s+").alias("words"))
-    rows = rows.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.size("words").alias("n"),
-        F.char_length("text").alias("size"), F.size(F.array_distinct("words")).alias("distinct"),
-        _share(F.col("text"), "#$%&*|<>{}[]=_~^\\\\@+").alias("signs"),
-        _share(F.col("text"), LETTERS[26:]).alias("capitals"), _share(F.col("text"), "!?").alias("marks"),
-        _share(F.col("text"), "0123456789").alias("digits"), _share(F.col("text"), ".,").alias("stops"),
-    )
-
-    def vote(good: Column, bad: Column) -> Column:
-        return F.when(F.col("n") < 5, 0).when(bad, -1).when(good, 1).otherwise(0)
-
-    mean = F.col("size") / F.greatest("n", F.lit(1))
-    found = F.array(
-        vote(F.col("signs") < 0.005, F.col("signs") > 0.03),
-        vote(F.col("capitals").between(0.005, 0.06), F.col("capitals") > 0.25),
-        vote(F.col("marks") < 0.01, F.col("marks") > 0.04),
-        vote(F.col("digits") < 0.03, F.col("digits") > 0.15),
-        vote(mean.between(3.5, 9), (mean > 12) | (mean < 2.5)),
-        vote(F.col("distinct") > 0.4 * F.col("n"), F.col("distinct") < 0.2 * F.least("n", F.lit(1000))),
-        vote(F.col("stops").between(0.008, 0.05), (F.col("stops") < 0.002) | (F.col("stops") > 0.15)),
-    )
-    return rows.select("doc_id", "text_hash", found.cast("array<int>").alias("votes"))
+
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = _kinds_of_bytes()
+        for batch, texts in slices(batches, "text"):
+            found = _votes(_measures(texts, kinds))
+            offsets = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), lists], ["doc_id", "text_hash", "votes"]
+            )
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(vote, "doc_id long, text_hash long, votes array<int>")
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +108,32 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tup
     return accuracies, good
 
 
-def _features(word: str) -> list[int]:
-    """Buckets of a word's shape, its last signs and its letters' kinds."""
-    shape = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40])
+class _LetterKinds(dict):
+    """For str.translate: capitals become A, other letters a, digits 0; signs stay."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        return kind
+
+
+LETTER_KINDS = _LetterKinds()
+
+
+def _bucket(feature: str) -> int:
+    return 1 + zlib.crc32(feature.encode()) % (BUCKETS - 1)
+
+
+@lru_cache(maxsize=100_000)
+def _shape_features(shape: str) -> tuple[int, int, int]:
+    """Buckets of a shape without repeats, of its end and of its length."""
     short = "".join(c for i, c in enumerate(shape) if i == 0 or c != shape[i - 1])
-    parts = [f"s{short}", f"e{shape[-2:]}", f"n{min(len(word), 20)}", f"w{word.lower()[:40]}"]
-    return [1 + zlib.crc32(p.encode()) % (BUCKETS - 1) for p in parts]
+    return _bucket(f"s{short}"), _bucket(f"e{shape[-2:]}"), _bucket(f"n{min(len(shape), 20)}")
+
+
+def _features(word: str) -> list[int]:
+    """Buckets of a word's shape, its last signs, its length and the word itself."""
+    return [*_shape_features(word[:40].translate(LETTER_KINDS)), _bucket(f"w{word.lower()[:40]}")]
 
 
 class LinearScorer:
