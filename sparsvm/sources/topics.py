@@ -9,7 +9,8 @@ from sparsvm.functions.parsing import topic_fields
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", *topic_fields(F.col("value")))
+    kept = [c for c in lines.columns if c != "value"]
+    return lines.select(*kept, *topic_fields(F.col("value")))
 
 
 def scan_topic_assignments(lines: DataFrame) -> DataFrame:
