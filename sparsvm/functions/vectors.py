@@ -69,21 +69,3 @@ def divide(f: Column, g: Column) -> Column:
     return F.transform_values(
         f, lambda k, v: ieee_divide(v, F.coalesce(F.element_at(g, k), F.lit(0.0)))
     )
-
-
-def add_dense(f: Column, d: Column) -> Column:
-    """Dense d plus sparse f at the length of d; keys of f beyond it are ignored."""
-    return F.transform(d, lambda v, i: v + F.coalesce(F.element_at(f, i), F.lit(0.0)))
-
-
-def dot_dense(f: Column, d: Column) -> Column:
-    """Sum of f[k] * d[k] over the stored keys of f; a key beyond d raises an error."""
-    return F.aggregate(
-        F.map_entries(f),
-        F.lit(0.0),
-        lambda acc, e: acc
-        + e["value"]
-        * F.when(
-            (e["key"] >= 0) & (e["key"] < F.size(d)), F.get(d, e["key"])
-        ).otherwise(F.raise_error(F.lit("sparse index beyond the dense vector")).cast("double")),
-    )

@@ -52,11 +52,6 @@ def snapshot_weights(snapshots: DataFrame, keys: tuple[str, ...] = ("snapshot_id
     ).withColumn("idx", F.col("idx").cast("int"))
 
 
-def zero_weights(spark, length: int = config.MODEL_LENGTH) -> DataFrame:
-    """All-zero weights for positions 0..length-1: (idx, weight)."""
-    return spark.range(length).select(F.col("id").cast("int").alias("idx"), F.lit(0.0).alias("weight"))
-
-
 def entries(examples: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Explode examples into (line_id, *keep, idx, value)."""
     return examples.select("line_id", *keep, F.explode("features").alias("idx", "value"))

@@ -67,12 +67,3 @@ def area_from_counts(per_score: DataFrame, group: str, score: str) -> DataFrame:
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
     )
-
-
-def area_under_curve(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
-    """Per group: positives, negatives and the ROC AUC of `score` for boolean `label`.
-
-    auc is the share of (positive, negative) pairs where the positive scores higher,
-    ties counting one half; null when either class is empty. Pairs are never formed.
-    """
-    return area_from_counts(score_counts(df, group, score, label), group, score)

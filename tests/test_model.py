@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sparsvm.operators import model
 
-# Small made-up example tables with hand-worked losses and updates.
-FOUR = [(1, {0: 1.0, 1: 100.0, 2: 2.0}, True), (2, {0: 1.0, 1: -100.0, 2: 3.0}, True),
-        (3, {0: 1.0, 1: 10.0, 2: 0.0}, False), (4, {0: 1.0, 1: -1000.0, 2: -10.0}, False)]
+# Small example tables made up for the tests.
+FOUR = [(1, {0: 1.0, 1: 7.0, 2: 0.5}, True), (2, {0: 1.0, 1: -3.0, 2: 4.0}, True),
+        (3, {0: 1.0, 1: 2.5, 2: 0.0}, False), (4, {0: 1.0, 1: -6.0, 2: -1.5}, False)]
 THREE = [(1, {0: 1.0, 1: 2.0}, True), (2, {0: 1.0, 2: 1.0}, False), (3, {0: 1.0, 1: 1.0, 2: 0.0, 3: 4.0}, True)]
 
 
@@ -27,15 +27,35 @@ def objective(spark, rows, ws, lam):
     return model.objective_by(model.example_losses(terms, F.col("label"), lam)).collect()[0]
 
 
-@pytest.mark.parametrize("ws,hinge,penalty,loss,acc", [
-    ([-1, 0, 1], 0.0, 4 / 3, 1 / 3, 1.0),
-    ([100, 0, 0], 202.0, 20000 / 3, 10303 / 6, 0.5),
-    ([0, 0, 0], 4.0, 0.0, 1.0, 0.5),
-])
-def test_losses_on_four_examples(spark, ws, hinge, penalty, loss, acc):
+def plain_objective(rows, ws, lam):
+    """Summed hinge loss, summed penalty and accuracy, example by example."""
+    hinge = penalty = right = 0
+    for _, features, label in rows:
+        margin = sum(v * ws[k] for k, v in features.items())
+        hinge += max(0, 1 - (margin if label else -margin))
+        penalty += lam * sum(ws[k] ** 2 for k in features) / len(features)
+        right += (margin > 0) == label
+    return hinge, penalty, right / len(rows)
+
+
+def plain_step(rows, ws, eta=0.5, lam=0.5):
+    """The weights after one step: every coordinate moves by the mean of its examples' directions."""
+    moves = [[] for _ in ws]
+    for _, features, label in rows:
+        sign = 1 if label else -1
+        wrong = sign * sum(v * ws[k] for k, v in features.items()) < 1
+        shrink = 2 * lam * sum(ws[k] for k in features) / len(features)
+        for k, v in features.items():
+            moves[k].append(sign * v * wrong - shrink)
+    return [w + eta * sum(m) / len(m) for w, m in zip(ws, moves)]
+
+
+@pytest.mark.parametrize("ws", [[-1, 0, 1], [20, 0, 0], [0, 0, 0], [0.5, 0.25, -2]])
+def test_losses_on_four_examples(spark, ws):
     r = objective(spark, FOUR, ws, 0.5)
+    hinge, penalty, accuracy = plain_objective(FOUR, ws, 0.5)
     assert r.hinge == pytest.approx(hinge) and r.penalty == pytest.approx(penalty)
-    assert r.loss == pytest.approx(loss) and r.accuracy == pytest.approx(acc)
+    assert r.loss == pytest.approx((hinge + penalty) / 4) and r.accuracy == pytest.approx(accuracy)
 
 
 def step(spark, rows, ws, eta=0.5, lam=0.5):
@@ -44,9 +64,8 @@ def step(spark, rows, ws, eta=0.5, lam=0.5):
 
 
 def test_step_on_four_examples(spark):
-    assert step(spark, FOUR, [-1, 0, 1]) == pytest.approx([-1, 0, 1])
-    assert step(spark, FOUR, [100, 0, 0]) == pytest.approx([997 / 12, 1285 / 12, -185 / 12])
-    assert step(spark, FOUR, [0, 0, 0]) == pytest.approx([0, 495 / 4, 15 / 8])
+    for ws in ([-1, 0, 1], [20, 0, 0], [0, 0, 0], [0.5, 0.25, -2]):
+        assert step(spark, FOUR, ws) == pytest.approx(plain_step(FOUR, ws))
 
 
 def test_per_coordinate_mean_over_two_steps(spark):

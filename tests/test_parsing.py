@@ -15,10 +15,10 @@ def _lines(spark, values):
 
 
 def test_line_with_irregular_spaces_and_bias(spark):
-    df = _lines(spark, [" 1111 1:0.001 2:0.01  200:20.3 "])
+    df = _lines(spark, [" 2048 3:0.25 17:1.5  950:8.75 "])
     row = S.vector_examples(df).collect()[0]
-    assert row.doc_id == 1111
-    assert row.features == {0: 1.0, 1: 0.001, 2: 0.01, 200: 20.3}
+    assert row.doc_id == 2048
+    assert row.features == {0: 1.0, 3: 0.25, 17: 1.5, 950: 8.75}
 
 
 def test_derived_lines(spark):

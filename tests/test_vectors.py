@@ -40,14 +40,3 @@ def test_vector_ops(spark):
     assert one(spark, V.subtract(F.col("f"), F.col("g")), f=A, g=A) == {2: 0.0, 4: 0.0, 20: 0.0}
     q = one(spark, V.divide(F.col("f"), F.col("g")), f=A, g=B)
     assert q[2] == 0.0 and q[4] == 1.0 and q[20] == math.inf and set(q) == {2, 4, 20}
-
-
-def test_dense_ops(spark):
-    assert one(spark, V.add_dense(F.col("f"), F.col("d")), f=E, d=[1.0, 2.0, 3.0]) == [1.0, 2.0, 3.0]
-    assert one(spark, V.add_dense(F.col("f"), F.col("d")), f=A, d=[1.0, 2.0, 3.0, 4.0, 5.0]) == [1, 2, 3, 4, 5.5]
-    assert one(spark, V.dot_dense(F.col("f"), F.col("d")), f=E, d=[1.0, 2.0, 3.0]) == 0.0
-    assert one(spark, V.dot_dense(F.col("f"), F.col("d")), f=B, d=[1.0] * 5) == pytest.approx(1.8)
-    assert one(spark, V.dot_dense(F.col("f"), F.col("d")), f=B, d=[1.0] * 6) == pytest.approx(1.8)
-    assert one(spark, V.dot_dense(F.col("f"), F.col("d")), f=B, d=[2.0, 0.0, 0.0, -3.0, -1000.0]) == pytest.approx(-499.8)
-    with pytest.raises(Exception):
-        one(spark, V.dot_dense(F.col("f"), F.col("d")), f=B, d=[1.0, 2.0])
