@@ -4,6 +4,10 @@ Every element gets a density: its characters per tag, lowered where much of the
 is link text. The element whose children's densities add up to most holds the
 article. Other elements on its way up to the body are kept only if they are as dense
 as the sparsest element of that way.
+
+Names in class, id or role tell sidebars, adverts or reader comments, but layout
+wrappers bear such words too ("content has-sidebar"). So a named element is left out
+at once only if it can't be what holds the article; densities decide on the others.
 """
 
 from __future__ import annotations
@@ -37,6 +41,15 @@ APART_NAMES = set(
     " disqus share sharing social related newsletter subscribe popup modal widget toolbar pagination".split()
 )
 COMMENT_NAMES = {"comment", "comments", "disqus"}
+# With one of these, a header is that of an article and holds its title.
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
+HEADER_NAMES = {"header", "masthead"}
+# How an element is named: not like a part around articles, with such a word among others, only so, as reader comments.
+UNNAMED, PARTLY, WHOLLY, COMMENTS = range(4)
+# A partly named element with this share of the text of the largest one may hold the article too.
+MAJOR_SHARE = 1 / 2
+# An article element below this share of the longest article or main element is a teaser.
+TEASER_SHARE = 1 / 10
 # Tags that end an open element of the second group when they start.
 PARAGRAPH_ENDS = set(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section"
@@ -50,10 +63,10 @@ CONTAINERS = set("body div article main section td center".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "apart", "linked", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "apart", "named", "linked", "chars", "link_chars", "tags", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: int, apart: bool, linked: bool):
-        self.tag, self.parent, self.apart, self.linked = tag, parent, apart, linked
+    def __init__(self, tag: str, parent: int, apart: bool, named: int, linked: bool):
+        self.tag, self.parent, self.apart, self.named, self.linked = tag, parent, apart, named, linked
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -63,19 +76,29 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [_Element("html", -1, False, False)]
+        self.elements = [_Element("html", -1, False, UNNAMED, False)]
         self.open = [0]
         self.runs: list[tuple[int, str] | None] = []
 
-    def _is_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+    def _judge(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, int]:
+        """Whether an element never holds article text, and how it is named."""
         if any(k == "hidden" for k, _ in attrs):
-            return True
-        if tag in ("html", "body", "main", "article"):
-            return tag == "article" and bool(names & COMMENT_NAMES)
-        if tag == "header":  # an article's own header holds its title
-            return not any(self.elements[i].tag in ("article", "main") for i in self.open)
-        return tag in APART or bool(names & APART_NAMES)
+            return True, UNNAMED
+        if tag in ("html", "body", "main"):
+            return False, UNNAMED
+        whole = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+        words = {w for n in whole for w in re.split(r"[^a-z]+", n) if w}
+        if tag == "header" or words & HEADER_NAMES:  # an article's own header holds its title
+            titled = bool(words & ARTICLE_NAMES) or any(self.elements[i].tag in ("article", "main") for i in self.open)
+            if tag == "header":
+                return not titled, UNNAMED
+            if titled:
+                words -= HEADER_NAMES
+        if whole & COMMENT_NAMES:
+            return tag in APART, COMMENTS
+        if tag == "article":  # "comments-open" and the like stand on stories
+            return False, PARTLY if words & (COMMENT_NAMES - {"comments"}) else UNNAMED
+        return tag in APART, (WHOLLY if words <= APART_NAMES else PARTLY) if words & APART_NAMES else UNNAMED
 
     def _close(self, at: int) -> None:
         if any(self.elements[i].tag not in INLINE for i in self.open[at:]):
@@ -94,7 +117,8 @@ class _Page(HTMLParser):
             self.runs.append(None)
         parent = self.open[-1]
         above = self.elements[parent]
-        self.elements.append(_Element(tag, parent, above.apart or self._is_apart(tag, attrs), above.linked or tag == "a"))
+        apart, named = self._judge(tag, attrs)
+        self.elements.append(_Element(tag, parent, above.apart or apart, named, above.linked or tag == "a"))
         if tag == "br":
             self.runs.append((parent, " "))
         if tag not in VOID:
@@ -113,14 +137,54 @@ class _Page(HTMLParser):
         self.runs.append((self.open[-1], data))
 
 
+def _sizes(elements: list[_Element], own: list[int]) -> list[int]:
+    """Characters in each element and all inside it, without parts set apart."""
+    sizes = [0 if e.apart else size for e, size in zip(elements, own)]
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
+    return sizes
+
+
+def _set_named_apart(elements: list[_Element], own: list[int]) -> None:
+    """Mark the named elements that can't hold the article, given each element's own characters."""
+    sizes = _sizes(elements, own)
+    articles = [i for i, e in enumerate(elements) if e.tag in ("article", "main") and not e.named and sizes[i]]
+    longest = max((sizes[i] for i in articles), default=0)
+    holds = [False] * len(elements)
+    for i in articles:
+        if sizes[i] >= TEASER_SHARE * longest:
+            while i >= 0 and not holds[i]:
+                holds[i], i = True, elements[i].parent
+    for i, e in enumerate(elements[1:], 1):
+        sure = e.named == COMMENTS or e.named == WHOLLY and bool(articles)
+        e.apart = e.apart or elements[e.parent].apart or sure and not holds[i]
+    sizes = _sizes(elements, own)
+    doubtful = [i for i, e in enumerate(elements) if e.named and not e.apart and not holds[i]]
+    if doubtful:
+        inside = set(doubtful)
+        for i, e in enumerate(elements):
+            if e.parent in inside:
+                inside.add(i)
+        rest = sizes[0] - sum(sizes[i] for i in doubtful if elements[i].parent not in inside)
+        least = max(rest, MAJOR_SHARE * max(sizes[i] for i in doubtful))
+        for i in doubtful:
+            elements[i].apart = sizes[i] < least
+        for e in elements[1:]:
+            e.apart = e.apart or elements[e.parent].apart
+
+
 def _measure(page: _Page) -> None:
     """Fill in text and tag counts, densities and the sums of children's densities."""
     elements = page.elements
+    own = [0] * len(elements)
     for run in page.runs:
         if run and not elements[run[0]].apart:
-            size = sum(map(len, run[1].split()))
-            elements[run[0]].chars += size
-            elements[run[0]].link_chars += size * elements[run[0]].linked
+            own[run[0]] += sum(map(len, run[1].split()))
+    if any(e.named for e in elements):
+        _set_named_apart(elements, own)
+    for e, size in zip(elements, own):
+        if not e.apart:
+            e.chars, e.link_chars = size, size * e.linked
     for e in reversed(elements[1:]):
         if not e.apart:
             up = elements[e.parent]

@@ -61,6 +61,25 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_survives_layout_names_around_the_article():
+    story = "<h1>Title</h1>" + "<p>A paragraph of the story, long enough to count.</p>" * 4
+    want = "\n".join(["Title"] + ["A paragraph of the story, long enough to count."] * 4)
+    remarks = "<p>A reader writes at length about this story here.</p>" * 12
+    cards = "<div class=related-posts>" + "<article><a href=x>Next</a></article>" * 3 + "</div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article>{story}</article><div class=sidebar>Aside</div></div>",
+        f"<div class='content has-sidebar'>{story}</div><div class='widget ad'>Buy this</div>",
+        f"<div class=widget>{story}</div>",
+        f"<div class='content has-sidebar'>{story}</div><div id=comments class=comments-area>{remarks}</div>",
+        f"<div class='site comments-open'><main>{story}{cards}</main></div><div class=comments>{remarks}</div>",
+        f"<article class='post comments-open'>{story.replace('<h1>', '<div class=article-header><h1>').replace('</h1>', '</h1></div>')}</article>",
+        f"<div class=post><header class=entry-header><h1>Title</h1></header>{story[14:]}</div>",
+        f"<article>{story}</article><ol id=comments><li><article class=comment-body>{remarks}</article></ol>",
+    ):
+        assert main_text(f"<body><nav>Home</nav>{page}<footer>End</footer></body>") == want, page
+    assert main_text("<div class=ad>An advert longer than the article</div><article><p>Short.</article>") == "Short."
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Texts with made-up insults in two languages' worth of word forms, and their labels."""
