@@ -221,7 +221,7 @@ def main_text(html: str | None) -> str:
     kept = [False] * len(elements)
     for i, e in enumerate(elements):
         above = e.parent >= 0 and kept[e.parent]
-        beside = e.parent in way[1:] and i not in way and e.density >= threshold and elements[best].tag not in ("article", "main")
+        beside = e.parent in way[1:] and i not in way and e.density >= threshold
         kept[i] = not e.apart and (above or i == best or beside)
     blocks, parts = [], []
     for run in [*page.runs, None]:

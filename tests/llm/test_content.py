@@ -80,6 +80,13 @@ def test_main_text_survives_layout_names_around_the_article():
     assert main_text("<div class=ad>An advert longer than the article</div><article><p>Short.</article>") == "Short."
 
 
+def test_main_text_keeps_all_parts_of_a_split_article():
+    parts = [[f"Part {k} goes on with paragraph {i} of the story." for i in range(4)] for k in range(2)]
+    page = "".join(f"<article>{''.join(f'<p>{p}</p>' for p in part)}</article>" for part in parts)
+    links = "<div>" + "<p><a href=x>Elsewhere</a></p>" * 9 + "</div>"
+    assert main_text(f"<body>{page}{links}</body>") == "\n".join(sum(parts, []))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Texts with made-up insults in two languages' worth of word forms, and their labels."""
