@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from sparsvm.llm.pieces import Numbers, per_text_sums, slices
 
 BUCKETS = 1 << 16
 REPEATED = 0  # bucket of a word that follows itself
+PIECE = 40  # characters; longer words, such as texts without white space, are judged piece by piece
+PIECE_FEATURES = 4
 # The labellers' limits are wide, so that good texts rarely get a bad vote. The
 # estimates may not go above this rate, or else a common fault could pass for good.
 MOST_FALSE_ALARMS = 0.001
@@ -132,8 +135,9 @@ def _shape_features(shape: str) -> tuple[int, int, int]:
 
 
 def _features(word: str) -> list[int]:
-    """Buckets of a word's shape, its last signs, its length and the word itself."""
-    return [*_shape_features(word[:40].translate(LETTER_KINDS)), _bucket(f"w{word.lower()[:40]}")]
+    """For each piece of a word, buckets of its shape, its last signs, its length and the piece itself."""
+    pieces = [word] if len(word) <= PIECE else [word[i : i + PIECE] for i in range(0, len(word), PIECE)]
+    return [b for p in pieces for b in (*_shape_features(p.translate(LETTER_KINDS)), _bucket(f"w{p.lower()}"))]
 
 
 class LinearScorer:
@@ -196,27 +200,30 @@ def score_quality(docs: DataFrame, scorer: LinearScorer) -> DataFrame:
     empty; texts without words get the score of the offset alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
-    held: dict[str, tuple[Numbers, np.ndarray]] = {}
+    held: dict[str, tuple[Numbers, np.ndarray, np.ndarray]] = {}
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        numbers, sums = held.pop("words", (Numbers(), np.zeros(0)))
+        numbers, sums, pieces = held.pop("words", (Numbers(), np.zeros(0), np.zeros(0, np.int64)))
         for batch, texts in slices(batches, "text"):
             if len(numbers) > 500_000:
-                numbers, sums = Numbers(), np.zeros(0)
+                numbers, sums, pieces = Numbers(), np.zeros(0), np.zeros(0, np.int64)
             lists = [(t or "").split() for t in texts]
             words = np.array([numbers[w] for x in lists for w in x], np.int64)
             if numbers.fresh:
-                new = model.weights[np.array([_features(w) for w in numbers.fresh])].mean(1)
-                sums, numbers.fresh = np.concatenate([sums, new]), []
+                features = [_features(w) for w in numbers.fresh]
+                sizes = np.fromiter(map(len, features), np.int64, len(features))
+                weights = model.weights[np.fromiter(chain.from_iterable(features), np.int64, int(sizes.sum()))]
+                sums = np.concatenate([sums, per_text_sums(weights, sizes) / PIECE_FEATURES])
+                pieces, numbers.fresh = np.concatenate([pieces, sizes // PIECE_FEATURES]), []
             counts = np.array([len(x) for x in lists])
             again = np.diff(words, prepend=-1) == 0
             again[(np.cumsum(counts) - counts)[counts > 0]] = False
-            values = sums[words] + again * model.weights[REPEATED] / 4  # a word has four features
-            odds = per_text_sums(values, counts) / np.maximum(counts, 1) + model.offset
+            values = sums[words] + again * model.weights[REPEATED] / PIECE_FEATURES
+            odds = per_text_sums(values, counts) / np.maximum(per_text_sums(pieces[words], counts), 1) + model.offset
             scores = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-        held["words"] = numbers, sums
+        held["words"] = numbers, sums, pieces
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(score, "doc_id long, score double").withColumn("kept", F.col("score") >= 0.5)

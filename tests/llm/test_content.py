@@ -1,12 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparsvm.llm.decontaminate import find_passages, near_passages
 from sparsvm.llm.html_text import extract_text, main_text
-from sparsvm.llm.quality import learn, score_quality, votes
+from sparsvm.llm.quality import LinearScorer, learn, score_quality, votes
 from sparsvm.llm.toxicity import held_out, score_texts, train
 from tests.llm.samples import ascii_lower, odd_texts, sentence, table
 
@@ -132,3 +133,11 @@ def test_quality_is_told_without_labels(spark):
     odd = table(spark, odd_texts())
     assert score_quality(odd, learn(odd, votes(odd))).count() == odd.count()
     assert score_quality(odd, learn(odd.limit(0), votes(odd.limit(0)))).count() == odd.count()
+
+
+def test_quality_sees_all_of_a_text_without_white_space(spark):
+    texts = ["漢字" * 20 + end * 200 for end in ("文章", "$%")] * 10
+    scorer = LinearScorer()
+    scorer.fit(texts, np.array([1.0, 0.0] * 10))
+    found = {r.doc_id: r.kept for r in score_quality(table(spark, texts[:2]), scorer).collect()}
+    assert found == {1: True, 2: False}
