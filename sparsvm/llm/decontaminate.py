@@ -1,6 +1,7 @@
 """Find passages of benchmark items in documents through a positional index.
 
-The index holds postings (document, position) of benchmark terms. A passage needs
+The index holds postings (document, position) of benchmark terms. It is written once
+and serves term counts, exact matches and proximity matches. A passage needs
 only the postings of its rarest terms: moved back by their places in the item they
 must name the same spot. The words at such spots are then compared in full.
 """
@@ -34,9 +35,10 @@ def _terms(docs: DataFrame) -> DataFrame:
     return words.select("doc_id", "text_hash", "pos", F.xxhash64("word").alias("term"))
 
 
-def _items(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """Benchmark items with words and, for each window, the places of its two rarest terms.
+def _index(items: DataFrame, docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Benchmark items, and the postings of their terms in docs: doc_id, text_hash, pos, term.
 
+    Items have their words and, for each window, the places of its two rarest terms.
     Rarity is a term's number of occurrences in all of docs.
     """
     lowered = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -47,7 +49,8 @@ def _items(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     places = words.select("item_no", F.posexplode("words").alias("place", "word"))
     places = places.select("item_no", "place", F.xxhash64("word").alias("term"))
     known = stored(places.select("term").distinct(), "benchmark-terms")
-    counts = _terms(docs).join(broadcast_if_small(known, known.count(), TERM_BYTES), "term").groupBy("term").count()
+    postings = stored(_terms(docs).join(broadcast_if_small(known, known.count(), TERM_BYTES), "term"), "benchmark-postings")
+    counts = postings.groupBy("term").count()
     ranked = (
         places.join(counts, "term", "left")
         .groupBy("item_no")
@@ -63,10 +66,10 @@ def _items(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
 
     pairs = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - F.col("length")), rarest))
     found = words.join(ranked, "item_no").withColumn("length", length).withColumn("pairs", pairs)
-    return stored(found, "benchmark-items")
+    return stored(found, "benchmark-items"), postings
 
 
-def _aligned(docs: DataFrame, items: DataFrame, slack: int) -> DataFrame:
+def _aligned(postings: DataFrame, items: DataFrame, slack: int) -> DataFrame:
     """Spots where both rarest terms of some window occur: doc_id, text_hash, item_no, spot.
 
     A spot is the document position of the item's first word. With slack 0 the terms
@@ -77,7 +80,7 @@ def _aligned(docs: DataFrame, items: DataFrame, slack: int) -> DataFrame:
     anchors = items.select("item_no", "terms", F.explode(places).alias("place"))
     anchors = anchors.select("item_no", "place", F.get("terms", F.col("place")).term.alias("term"))
     anchors = stored(anchors, "benchmark-anchors")
-    postings = _terms(docs).join(broadcast_if_small(anchors, anchors.count(), TERM_BYTES), "term")
+    postings = postings.join(broadcast_if_small(anchors, anchors.count(), TERM_BYTES), "term")
     start = F.col("pos") - F.col("place")
     if slack:
         stretch = F.floor(start / slack)
@@ -95,9 +98,8 @@ def near_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     Terms at most slack words away from their distance in the item are always found,
     terms 2 * slack or more away never. Returns distinct doc_id and item_id.
     """
-    docs = _documents(docs)
-    items = _items(items, docs, window)
-    near = _aligned(docs, items, slack).join(items.select("item_no", "item_id"), "item_no")
+    items, postings = _index(items, _documents(docs), window)
+    near = _aligned(postings, items, slack).join(items.select("item_no", "item_id"), "item_no")
     return near.select("doc_id", "item_id").distinct()
 
 
@@ -116,7 +118,7 @@ def _occurrences(candidate: Column) -> Column:
     return F.flatten(F.transform(candidate.spots, at_spot))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """Mark the document words that stand in a passage of a benchmark item.
 
     A passage is window consecutive words of an item, or the whole item if it has
@@ -124,24 +126,32 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     are ignored. Returns doc_id, n_words, n_hit (words inside any passage), item_ids
     (strings in ascending order) and contaminated, one row per row of docs. Null or
     empty texts and items have no words and match nothing. Items that share an
-    item_id count once.
+    item_id count once. With a slack, near_item_ids lists the proximity matches too, as
+    near_passages finds them; exact matches are among them.
     """
     docs = _documents(docs)
-    items = _items(items, docs, window)
-    spots = _aligned(docs, items, 0).groupBy("doc_id", "text_hash", "item_no").agg(F.collect_list("spot").alias("spots"))
-    found = F.struct(F.col("item_id").cast("string").alias("item_id"), "words", "length", "spots")
+    items, postings = _index(items, docs, window)
+    spots = _aligned(postings, items, 0)
+    if slack:
+        near = _aligned(postings, items, slack).select("doc_id", "text_hash", "item_no").distinct()
+        spots = spots.unionByName(near, allowMissingColumns=True)
+    spots = spots.groupBy("doc_id", "text_hash", "item_no").agg(F.collect_list("spot").alias("spots"))
+    # Only exact spots are compared word by word.
+    words = F.when(F.size("spots") > 0, F.col("words")).otherwise(F.array().cast("array<string>")).alias("words")
+    found = F.struct(F.col("item_id").cast("string").alias("item_id"), words, "length", "spots")
     candidates = (
         spots.join(items, "item_no").groupBy("doc_id", "text_hash").agg(F.collect_list(found).alias("candidates"))
     )
     candidates = stored(candidates, "benchmark-candidates")
     # With few candidates their words are sent to the documents, else both are shuffled.
-    n_words = candidates.select(F.sum(F.size(F.flatten("candidates.words")))).first()[0] or 0
+    n_words = candidates.select(F.sum(F.size(F.flatten("candidates.words")) + F.size("candidates"))).first()[0] or 0
     candidates = broadcast_if_small(candidates, n_words, TERM_BYTES)
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_hash") == F.col("c.text_hash"))
     both = docs.alias("d").join(candidates.alias("c"), same, "left")
     both = both.select("d.doc_id", "c.candidates", words_of(F.col("d.text")).alias("words"))
     hits = F.transform("candidates", lambda c: F.struct(c.item_id.alias("item_id"), _occurrences(c).alias("at")))
-    both = both.select("doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"))
+    near_ids = F.coalesce(F.array_sort(F.array_distinct("candidates.item_id")), F.array().cast("array<string>"))
+    both = both.select("doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"), near_ids.alias("near_item_ids"))
     both = both.withColumn("hits", F.filter("hits", lambda h: F.size(h.at) > 0))
     covered = F.aggregate(
         F.array_sort(F.flatten("hits.at")),
@@ -153,17 +163,20 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         lambda seen: seen.n.cast("long"),
     )
     ids = F.array_sort(F.array_distinct(F.col("hits.item_id")))
-    return both.select(
+    found = both.select(
         "doc_id", "n_words",
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(ids, F.array().cast("array<string>")).alias("item_ids"),
-    ).withColumn("contaminated", F.col("n_hit") > 0)
+        *(["near_item_ids"] if slack else []),
+    )
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Benchmark passages in every document of the corpus."""
-    found = find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    """Benchmark passages, exact and by proximity, in every document of the corpus."""
+    found = find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), slack=5)
     ids = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select(
-        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), ids.alias("items_sha256"), "contaminated"
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), ids.alias("items_sha256"), "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
     )

@@ -44,6 +44,8 @@ def test_near_passages_allow_words_in_between(spark):
     texts = [item, item.replace(" ", " and ", 3), " ".join(f"{w} {'x ' * 40}" for w in item.split()), "nothing here"]
     bench = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert {r.doc_id for r in near_passages(table(spark, texts), bench).collect()} == {1, 2}
+    found = find_passages(table(spark, texts), bench, slack=5).orderBy("doc_id").collect()
+    assert [(r.item_ids, r.near_item_ids) for r in found] == [(["7"], ["7"]), ([], ["7"]), ([], []), ([], [])]
 
 
 def test_main_text_leaves_out_what_surrounds_an_article(spark):
