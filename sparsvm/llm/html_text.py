@@ -126,6 +126,8 @@ class _Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # a slash closes only these; elsewhere HTML ignores it
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -218,10 +220,11 @@ def main_text(html: str | None) -> str:
     best = next((i for i in reversed(way) if elements[i].tag in ("article", "main")), best)
     way = way[way.index(best):]
     threshold = min(elements[i].density for i in way)
+    path, above_best = set(way), set(way[1:])
     kept = [False] * len(elements)
     for i, e in enumerate(elements):
         above = e.parent >= 0 and kept[e.parent]
-        beside = e.parent in way[1:] and i not in way and e.density >= threshold
+        beside = e.parent in above_best and i not in path and e.density >= threshold
         kept[i] = not e.apart and (above or i == best or beside)
     blocks, parts = [], []
     for run in [*page.runs, None]:

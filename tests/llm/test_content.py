@@ -143,3 +143,13 @@ def test_quality_sees_all_of_a_text_without_white_space(spark):
     scorer.fit(texts, np.array([1.0, 0.0] * 10))
     found = {r.doc_id: r.kept for r in score_quality(table(spark, texts[:2]), scorer).collect()}
     assert found == {1: True, 2: False}
+
+
+def test_a_closed_icon_hides_nothing():
+    page = '<body><article><svg class="icon"/><h1>Title</h1><p>One two.</p><math/><svg><path d="M0"/><text>no</text></svg><p>Three.</p></article>'
+    assert main_text(page) == "Title\nOne two.\nThree."
+
+
+def test_deeply_nested_pages():
+    depth = 40_000
+    assert main_text("<body>" + "<div>" * depth + "<p>Far down.</p>" + "</div>" * depth) == "Far down."
