@@ -18,14 +18,16 @@ from sparsvm.operators import model
 from sparsvm.operators import stats
 from sparsvm.operators import vectors as VO
 from sparsvm.operators import losses as L
-from sparsvm.plans import evaluation, experiments, profiling
+from sparsvm.plans import evaluation, experiments, profiling, saved_models, tuning
+from sparsvm.plans.joint_training import BIAS, JointRun, large_model_margins, train_jointly
 from sparsvm.plans import runs as runs_plan
 from sparsvm.plans import snapshots as snapshots_plan
 from sparsvm.sources import run_logs as RL
-from sparsvm.session import work_dir
+from sparsvm.session import cut_lineage, path_exists, work_dir
 from sparsvm.sources import topics as T
 from sparsvm.sources import vectors as S
 from sparsvm.sources.tables import read_table
+from sparsvm.sources.text_features import text_entries
 from sparsvm.streaming.losses import LossStreamJob
 from sparsvm.streaming.vectors import CoordinateStatsStream, ScoringStream
 
@@ -386,6 +388,67 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("train").alias("accuracy_train"), F.col("validation").alias("accuracy_val"))
 
 
+def tag_stories_with_saved_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Train and save one classifier per top-level topic, then tag every story with the saved models.
+
+    folder is where the models are kept, a new one by default; when it is given and holds
+    models already, they are used as they are. Writes and returns the predictions: line_id,
+    doc_id, topic, margin, prediction.
+    """
+    out = work_dir(spark, "topic-tags")
+    examples = _examples(spark, data_dir)
+    if folder is None or not path_exists(spark, folder):
+        folder = folder or f"{out}/models"
+        topics = _topics(spark, data_dir)
+        result, _ = experiments.full_batch_runs(examples, topics, experiments.top_level_codes(topics), out)
+        saved_models.save_models(result.final_weights(spark), folder)
+    return cut_lineage(saved_models.tag_examples(spark, examples, folder), f"{out}/predictions")
+
+
+def tune_training_settings(spark: SparkSession, data_dir: str, topic: str = config.TOPIC) -> DataFrame:
+    """Choose step size and regularization by cross-validation, then train the final model with them.
+
+    The candidates are the distinct pairs that sweep_settings derives. Writes the final
+    model's weights; returns one row per candidate.
+    """
+    out = work_dir(spark, "tuning")
+    pairs = sweep_settings(spark, data_dir).groupBy("learning_rate", "lambda").agg(F.min("config_id").alias("config_id"))
+    candidates = [(r["config_id"], r["learning_rate"], r["lambda"]) for r in pairs.orderBy("config_id").collect()]
+    train = _corpus(spark, data_dir, topic).where("part = 'train'")
+    compared = tuning.cross_validate(train, candidates, f"{out}/folds")
+    for best in compared.where("chosen").collect():
+        experiments.full_batch_runs(_examples(spark, data_dir), _topics(spark, data_dir), [topic], f"{out}/final",
+                                    eta=best["learning_rate"], lam=best["lambda"])
+    return compared
+
+
+def train_on_raw_documents(spark: SparkSession, data_dir: str, language: str = "en") -> DataFrame:
+    """Train on raw text, with a weight for every word and word pair, whether a document is in `language`.
+
+    The model grows with the corpus and is never broadcast. Documents whose doc_id ends in
+    9 validate it; those without lang are only tagged. Writes the weights with the word or
+    pair that each belongs to, and the validation losses; returns every document's doc_id,
+    part, label, margin and prediction.
+    """
+    out = work_dir(spark, "raw-documents")
+    docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+    part = F.when(F.col("lang").isNotNull(), F.when(F.pmod("doc_id", F.lit(10)) == 9, "validation").otherwise("train"))
+    rows = docs.select("doc_id", part.alias("part"), (F.col("lang") == language).alias("label"))
+    entries, features = text_entries(docs.select(F.col("doc_id").alias("line_id"), "text"), out)
+    labelled = rows.where(F.col("part").isNotNull()).select(
+        F.col("doc_id").alias("line_id"), "label", F.when(F.col("part") == "validation", 0).otherwise(1).alias("fold"))
+    run = JointRun("raw", eta=0.9)
+    result = train_jointly(labelled, entries, [run], out)
+    weights, bias = spark.read.parquet(result.weights_path), result.bias[run.run_id]
+    weights.join(features, "idx", "left").select("feature", "weight").write.parquet(f"{out}/model")
+    losses = list(enumerate(result.losses[run.run_id], 1))
+    spark.createDataFrame(losses, "epoch int, val_loss double").write.parquet(f"{out}/history")
+    margins = large_model_margins(entries, weights.where(F.col("idx") != BIAS), bias, f"{out}/scoring")
+    scored = rows.join(margins.withColumnRenamed("line_id", "doc_id"), "doc_id", "left")
+    scored = scored.withColumn("margin", F.coalesce("margin", F.lit(bias)))
+    return scored.select("doc_id", "part", "label", "margin", model.prediction(F.col("margin")).alias("prediction"))
+
+
 # ---------------------------------------------------------------- run logs
 
 def _runs(spark, data_dir):

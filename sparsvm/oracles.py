@@ -295,8 +295,8 @@ FROM runs r LEFT JOIN stops s USING (run_id) GROUP BY 1, 2"""
 
 STREAM_TIME_TO_TARGET_SQL = _with(CURRENT_LOSSES_CTE) + """
 SELECT run_id, CAST(min(epoch) FILTER (WHERE loss_val <= 0.25) AS INTEGER) AS epoch,
-       (epoch_us(arg_min(loss_time, epoch) FILTER (WHERE loss_val <= 0.25)) - epoch_us(min(loss_time))) / 1e6 AS elapsed_s
-FROM cur WHERE loss_val IS NOT NULL AND NOT isnan(loss_val) GROUP BY run_id"""
+       (epoch_us(arg_min(loss_time, epoch) FILTER (WHERE loss_val <= 0.25)) - epoch_us(min(loss_time) FILTER (WHERE NOT isnan(loss_val)))) / 1e6 AS elapsed_s
+FROM cur WHERE loss_val IS NOT NULL GROUP BY run_id"""
 
 STREAM_WINDOWED_LOSS_SQL = _with(CURRENT_LOSSES_CTE) + """
 SELECT run_id, time_bucket(INTERVAL 10 MINUTE, loss_time) AS window_start, count(*) AS events,

@@ -50,6 +50,11 @@ def cut_lineage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job wrote earlier in the same run (never an input)."""
     jvm = spark.sparkContext._jvm

@@ -43,11 +43,14 @@ def windowed_losses(current: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def time_to_target(current: DataFrame, target: float = 0.25) -> DataFrame:
-    """Per run with a finite loss: first epoch with loss <= target and seconds since its first loss."""
-    finite = current.where(F.col("loss_val").isNotNull() & ~F.isnan("loss_val"))
-    hit = F.col("loss_val") <= F.lit(float(target))
-    agg = finite.groupBy("run_id").agg(
-        F.min("loss_time").alias("first_time"),
+    """Per run with a loss: first epoch with loss <= target and seconds since its first finite loss.
+
+    Both are null when no loss reaches the target, as in a run with only NaN losses.
+    """
+    known = current.where(F.col("loss_val").isNotNull())
+    hit = F.col("loss_val") <= F.lit(float(target))  # NaN counts as larger than any number
+    agg = known.groupBy("run_id").agg(
+        F.min(F.when(~F.isnan("loss_val"), F.col("loss_time"))).alias("first_time"),
         F.min(F.when(hit, F.struct("epoch", "loss_time"))).alias("h"),
     )
     return agg.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import compare
 from sparsvm import jobs
 from sparsvm.oracles import COORDINATE_SUM_COUNT_SQL, DEDUPE_LOSS_EVENTS_SQL, STREAM_EARLY_STOPPING_SQL
-from sparsvm.streaming.losses import LossStreamJob
+from sparsvm.streaming.losses import LossStreamJob, time_to_target
 from sparsvm.streaming.sinks import UpsertTable
 from sparsvm.streaming.vectors import CoordinateStatsStream, ScoringStream
 
@@ -82,3 +82,11 @@ def test_touched_keys_without_rows_are_deleted(spark, tmp_path):
     assert sorted(r.run_id for r in table.read(spark).collect()) == ["b", "c"]
     table.write(upsert(spark, []), 2, touched=upsert(spark, [("b", 0)]).select("run_id"))
     assert [r.run_id for r in table.read(spark).collect()] == ["c"]
+
+
+def test_runs_with_only_nan_losses_have_a_row_of_nulls(spark):
+    losses = {"a": [float("nan"), 0.4, 0.2], "b": [float("nan"), None], "c": [None]}
+    rows = [(run, i, f"2026-03-01 00:00:0{i}", x) for run, values in losses.items() for i, x in enumerate(values, 1)]
+    current = spark.createDataFrame(rows, "run_id string, epoch int, time string, loss_val double")
+    found = time_to_target(current.selectExpr("*", "timestamp(time) loss_time")).collect()
+    assert sorted(tuple(r) for r in found) == [("a", 3, 1.0), ("b", None, None)]
