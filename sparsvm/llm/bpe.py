@@ -32,6 +32,8 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SPACE_RUN = re.compile(r"\s ")
+# What an encoder remembers at most: encoded words and checked pairs of tokens.
+MAX_PIECES, MAX_PAIRS = 300_000, 2_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,32 +47,49 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairEncoder:
-    """Encoder and decoder for one tokenizer file in the JSON format of the tokenizers library."""
+class Decoder:
+    """The vocabulary of one tokenizer file in the JSON format of the tokenizers library."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+            self._read(json.load(file))
+
+    def _read(self, spec: dict) -> None:
         letters = byte_letters()
-        raw = {token: bytes(letters[c] for c in token) for token in spec["model"]["vocab"] if set(token) <= letters.keys()}
-        self.vocab = {raw[t]: i for t, i in spec["model"]["vocab"].items() if t in raw}
-        self.longest = max(map(len, self.vocab))
+        tokens = {t: i for t, i in spec["model"]["vocab"].items() if set(t) <= letters.keys()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.merges = {
-            (self.vocab[raw[a]], self.vocab[raw[b]]): (rank, self.vocab[raw[a] + raw[b]]) for rank, (a, b) in enumerate(merges)
-        }
-        size = 1 + max([*self.vocab.values(), *self.special.values()])
-        self.bytes = [b""] * size
-        for token, i in self.vocab.items():
-            self.bytes[i] = token
+        self.bytes = [b""] * (1 + max([*spec["model"]["vocab"].values(), *self.special.values()]))
+        for token, i in tokens.items():
+            self.bytes[i] = bytes(map(letters.__getitem__, token))
+        self.vocab = {self.bytes[i]: i for i in tokens.values()}
         for text, i in self.special.items():
             self.bytes[i] = text.encode()
-        self.size = size
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of token ids; bytes that are not UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class BytePairEncoder(Decoder):
+    """Encoder for byte-level BPE; words that it has met are looked up."""
+
+    def _read(self, spec: dict) -> None:
+        super()._read(spec)
+        self.lengths: dict[bytes, list[int]] = {}  # of the tokens that start with two given bytes, longest first
+        for length, begin in sorted({(len(t), t[:2]) for t in self.vocab}, reverse=True):
+            self.lengths.setdefault(begin, []).append(length)
+        letters = byte_letters()
+
+        def token(part: str) -> int:
+            return self.vocab[bytes(map(letters.__getitem__, part))]
+
+        merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
+        self.merges = {(token(a), token(b)): (rank, token(a + b)) for rank, (a, b) in enumerate(merges)}
+        self.size = len(self.bytes)
         self.checked = np.zeros(0, np.int64)  # pair codes in ascending order
         self.fits = np.zeros(0, bool)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.table = PieceTable(self.encode_pieces)
+        self.table = PieceTable(self.encode_pieces, MAX_PIECES)
 
     def merged(self, word: bytes) -> list[int]:
         """Merge a word's bytes exactly: always the pair of lowest rank, the leftmost first."""
@@ -111,15 +130,19 @@ class BytePairEncoder:
         """The longest token that fits, again and again."""
         ids, begin, vocab = [], 0, self.vocab
         while begin < len(word):
-            end = min(len(word), begin + self.longest)
-            while (token := vocab.get(word[begin:end])) is None:
-                end -= 1
+            for length in self.lengths.get(word[begin : begin + 2], (1,)):
+                if length <= len(word) - begin and (token := vocab.get(word[begin : begin + length])) is not None:
+                    break
+            else:
+                length, token = 1, vocab[word[begin : begin + 1]]
             ids.append(token)
-            begin = end
+            begin += length
         return ids
 
     def pairs_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of tokens, joined and merged, gives the same two tokens."""
+        if len(self.checked) > MAX_PAIRS:
+            self.checked, self.fits = self.checked[:0], self.fits[:0]
         codes = left.astype(np.int64) * self.size + right
         new = np.setdiff1d(codes, self.checked)
         if len(new):
@@ -160,53 +183,65 @@ class BytePairEncoder:
             return SPLIT.findall(text)
         return text.replace(" ", "\0 ").split("\0")
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+@lru_cache(maxsize=1)
+def load_decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
+def _encoded(encoder: BytePairEncoder, texts: list[str | None]) -> pa.ListArray:
+    ids, counts = encoder.table.token_ids([encoder.split(t or "") for t in texts])
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
+
+
+def _decoded(decoder: Decoder, lists: pa.ListArray) -> pa.StringArray:
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return pa.array([decoder.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """Encode every text: doc_id and ids (array of int), one row per row of docs.
 
     tokenizer is the path of a byte-level BPE file that every executor can open. No
     special tokens are added; those that stand in a text get their own ids. A null
-    or empty text has no ids.
+    or empty text has no ids. With decode, the column text holds what decode_ids makes
+    of the ids; both are then done by the same Python workers.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
-        for batch, texts in slices(batches, "text"):
-            ids, counts = encoder.table.token_ids([encoder.split(t or "") for t in texts])
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+        for batch, texts in slices(batches, "text", 1_000_000):
+            columns = {"doc_id": batch.column("doc_id"), "ids": _encoded(encoder, texts)}
+            if decode:
+                columns["text"] = _decoded(encoder, columns["ids"])
+            yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.mapInArrow(encode, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Decode every id list: doc_id, ids and text. Null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer)
+        decoder = load_decoder(tokenizer)
         for batch in batches:
             lists = batch.column("ids").fill_null([])
-            ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-            text = pa.array([encoder.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, text], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, _decoded(decoder, lists)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
 def round_trip_report(spark: SparkSession, sf_dir: str, tokenizer: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    decoded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer)
+    decoded = encode_texts(read_table(spark, sf_dir, "documents"), tokenizer, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

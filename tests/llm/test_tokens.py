@@ -21,7 +21,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     texts = odd_texts() + SIGNS
-    for r in decode_ids(encode_texts(table(spark, texts), path), path).collect():
+    apart = decode_ids(encode_texts(table(spark, texts), path), path).collect()
+    assert sorted(apart) == sorted(encode_texts(table(spark, texts), path, decode=True).collect())
+    for r in apart:
         text = texts[r.doc_id - 1] or ""
         assert r.ids == library.encode(text, add_special_tokens=False).ids
         assert r.text == text == library.decode(r.ids, skip_special_tokens=False)
@@ -83,3 +85,12 @@ def test_totals_follow_inserts_deletes_and_revisions(spark):
     assert totals(spark, folder).count() == 0
     with pytest.raises(ValueError):
         changes(None, None)
+
+
+def test_text_without_spaces_is_encoded_like_the_library_does():
+    """A made-up run of Chinese characters, and words of which parts are rare."""
+    encoder = BytePairEncoder(tokenizer_path("byte_bpe_50k.json"))
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    for text in ("".join(chr(0x4E00 + i * 7919 % 5000) for i in range(20000)), "\u0e01\u0e33" * 50, "x" * 999 + "\x7f\x00"):
+        ids, _ = encoder.encode_pieces([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
