@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsvm.llm.bpe import decode_ids, encode_texts
+from sparsvm.llm.bpe import encode_texts
 from sparsvm.llm.common import read_table, stored
 from sparsvm.llm.decontaminate import find_passages
 from sparsvm.llm.exact_dedup import drop_copies
@@ -51,8 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    decoded = encode_texts(docs, tokenizer_path("byte_bpe_50k.json"), decode=True)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
