@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,26 +80,32 @@ def _counter(n: int, table):
                     frequent = (table.value[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) > 0
                     starts = starts[frequent[starts] & frequent[starts + 1]]
                 found, counts = _distinct(numbers, starts, n, len(vocabulary.words))
-                words = [vocabulary.words[i] for i in numbers[found[:, None] + np.arange(n)].ravel().tolist()]
-                phrases = [b" ".join(words[i : i + n]) for i in range(0, len(words), n)]
-                cells = _cells(sequence_hashes(vocabulary.hashes[numbers], n)[found], lang)
+                words = pa.array(vocabulary.words, pa.binary())
+                phrases = pc.binary_join_element_wise(*(words.take(pa.array(numbers[found + j])) for j in range(n)), b" ")
                 if n == 1:  # the empty phrase counts all words
-                    phrases, counts, cells = [*phrases, b""], np.append(counts, len(starts)), np.append(cells, np.uint64(0))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                        pa.array(cells.astype(np.int64)), pa.array(counts.astype(np.int64)),
-                    ],
-                    ["lang", "phrase", "cell", "f"],
-                )
+                    phrases, counts = pa.concat_arrays([phrases, pa.array([b""], pa.binary())]), np.append(counts, len(starts))
+                langs = pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int64)))
+                yield pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "f"])
 
     return count
 
 
+def _phrase_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of given phrases, found word by word as in the texts."""
+    vocabulary = Vocabulary()
+    for batch in batches:
+        cells = []
+        for lang, phrase in zip(*(batch.column(n).to_pylist() for n in ("lang", "phrase"))):
+            hashes = vocabulary.hashes_of(phrase.encode().split())
+            cells += _cells(sequence_hashes(hashes, len(hashes)), lang).tolist() if len(hashes) else []
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64())], ["cell"])
+
+
 def _bit_table(phrases: DataFrame) -> np.ndarray:
     """The bits of the phrases' cells. However many phrases there are, the table has 2**BITS bits."""
+    cells = phrases.select("lang", "phrase").mapInArrow(_phrase_cells, "cell long")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
-    words = phrases.groupBy(F.shiftright("cell", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = cells.groupBy(F.shiftright("cell", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(2 ** (BITS - 6), np.int64)
     table[words["place"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
@@ -114,8 +121,8 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     levels, table = [], None
     for n in range(1, max_words + 1):
-        counts = docs.mapInArrow(_counter(n, table), "lang string, phrase string, cell long, f long")
-        counts = counts.groupBy("lang", "phrase", "cell").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+        counts = docs.mapInArrow(_counter(n, table), "lang string, phrase string, f long")
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
         level = stored(counts, f"phrases-{n}")
         if n < max_words:
             table = context.broadcast(_bit_table(level))

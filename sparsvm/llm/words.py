@@ -37,6 +37,10 @@ class Vocabulary:
             self.index.fresh = []
         return found
 
+    def hashes_of(self, words: list[bytes]) -> np.ndarray:
+        numbers = self.numbers([words])
+        return self.hashes[numbers]
+
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of `length` neighbouring values."""
