@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsvm.session import cut_lineage, work_dir
+from sparsvm.session import cut_lineage, remove_own_folder, work_dir
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -33,3 +33,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the table's true size. Identical calls write separate folders.
     """
     return cut_lineage(df, work_dir(df.sparkSession, name))
+
+
+class Scratch:
+    """Tables that an operator needs only until later ones are stored.
+
+    Each stands under its name in a folder of its own run, and can be removed as soon as
+    everything that reads it is stored.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, work_dir(spark, name)
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(df, f"{self.folder}/{name}")
+
+    def remove(self, *names: str) -> None:
+        for name in names:
+            remove_own_folder(self.spark, f"{self.folder}/{name}")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsvm.llm.common import read_table, stored
+from sparsvm.llm.common import Scratch, read_table, stored
 from sparsvm.llm.pieces import ranges, slices
 from sparsvm.llm.words import Vocabulary, first_smallest, sequence_hashes
 
@@ -144,11 +144,10 @@ def _earliest(passages: DataFrame) -> DataFrame:
     return passages.groupBy("anchor", "passage").agg(place).select("anchor", "passage", "place.*")
 
 
-def _uncrowded(passages: DataFrame, window: int) -> DataFrame:
+def _uncrowded(passages: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Cut the passages of crowded anchors into single windows, which need no neighbours."""
-    passages = stored(passages, "passages")
     crowded = passages.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED)
-    crowded = stored(crowded.select("anchor"), "crowded-anchors")
+    crowded = scratch.stored(crowded.select("anchor"), "crowded-anchors")
     words = F.split("passage", " ")
     each = F.transform(
         F.sequence(F.lit(0), F.size(words) - window),
@@ -194,11 +193,12 @@ def _new_windows(window: int):
     return stream
 
 
-def _covered(n_words: int, spans: list[dict], window: int) -> list[bool]:
-    """Which words a repeated window covers, given the spans of suspected and of new windows."""
+def _covered(n_words: int, suspects: list[dict], new: list[dict], window: int) -> list[bool]:
+    """Which words a repeated window covers: one of a suspected passage that isn't new."""
     repeated = np.zeros(n_words + window, np.int64)
-    for span in sorted(spans, key=lambda s: s["new"]):
-        repeated[span["start"] : span["start"] + span["n"]] = not span["new"]
+    for value, spans in ((1, suspects), (0, new)):
+        for span in spans:
+            repeated[span["start"] : span["start"] + span["n"]] = value
     total = np.cumsum(repeated)
     total[window:] -= total[:-window].copy()
     return (total[:n_words] > 0).tolist()
@@ -210,10 +210,10 @@ def _without_repeats(window: int):
     def drop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text", 2_000_000):
             counts, kept = [], []
-            for text, spans in zip(texts, batch.column("spans").to_pylist()):
+            for text, suspects, new in zip(texts, *(batch.column(n).to_pylist() for n in ("passages", "new"))):
                 words = left = _split_words(text)
-                if spans:
-                    left = [w for w, gone in zip(words, _covered(len(words), spans, window)) if not gone]
+                if suspects:
+                    left = [w for w, gone in zip(words, _covered(len(words), suspects, new or [], window)) if not gone]
                 counts.append((len(words), len(words) - len(left)))
                 kept.append(b" ".join(left))
             n_words, n_removed = np.array(counts, np.int64).T
@@ -240,23 +240,28 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    scratch = Scratch(docs.sparkSession, "repeats")
     span = "doc_id long, text_hash long, start int, n int"
     found = docs.where(F.col("doc_id").isNotNull()).mapInArrow(_anchored(window), f"{span}, anchor long")
-    found = stored(found, "anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    suspects = stored(found.join(stored(repeated.select("anchor"), "repeated-anchors"), "anchor", "left_semi"), "suspects")
-
-    listed = suspects.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "n", "anchor")).alias("passages"))
-    passages = docs.join(stored(listed, "suspect-lists"), DOCUMENT).mapInArrow(
+    found = scratch.stored(found, "anchors")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor")
+    repeated = scratch.stored(repeated, "repeated-anchors")
+    listed = found.join(repeated, "anchor", "left_semi").groupBy(*DOCUMENT)
+    suspects = scratch.stored(listed.agg(F.collect_set(F.struct("start", "n", "anchor")).alias("passages")), "suspects")
+    scratch.remove("anchors", "repeated-anchors")
+
+    passages = docs.join(suspects, DOCUMENT).mapInArrow(
         _cut_out(window), "doc_id long, text_hash long, start int, anchor long, passage string"
     )
-    passages = _uncrowded(_earliest(passages), window)
+    passages = _uncrowded(scratch.stored(_earliest(passages), "passages"), window, scratch)
     in_order = passages.repartition("anchor").sortWithinPartitions("anchor", *DOCUMENT, "start")
-    new = stored(in_order.mapInArrow(_new_windows(window), span), "new-windows")
+    new = scratch.stored(in_order.mapInArrow(_new_windows(window), span), "new-windows")
+    scratch.remove("passages", "crowded-anchors")
 
-    spans = suspects.drop("anchor").withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
-    spans = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "n", "new")).alias("spans"))
-    return docs.join(stored(spans, "spans"), DOCUMENT, "left").mapInArrow(
+    new = new.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "n")).alias("new"))
+    spans = stored(suspects.join(new, DOCUMENT, "left"), "repeated-spans")
+    scratch.remove("suspects", "new-windows")
+    return docs.join(spans, DOCUMENT, "left").mapInArrow(
         _without_repeats(window), "doc_id long, n_words long, n_removed long, text string"
     )
 
