@@ -515,6 +515,11 @@ def convergence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs_plan.convergence_curves(_runs(spark, data_dir))
 
 
+def compare_runs_at_equal_times(spark: SparkSession, data_dir: str, step: int = 10) -> DataFrame:
+    """Validation losses of each configuration's runs after equal training times."""
+    return runs_plan.losses_at_equal_times(runs_plan.convergence_curves(_runs(spark, data_dir)), step)
+
+
 def time_to_target_loss(spark: SparkSession, data_dir: str, target: float = 0.25) -> DataFrame:
     return runs_plan.first_reach(_runs(spark, data_dir), target).select("log_id", "epoch", "elapsed_s")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def elapsed_seconds(t, start):
@@ -24,6 +25,33 @@ def convergence_curves(runs: DataFrame) -> DataFrame:
     )
 
 
+def losses_at_equal_times(curves: DataFrame, step: int = 10) -> DataFrame:
+    """Compare configurations by their runs' losses every `step` seconds of training.
+
+    curves as convergence_curves returns them; entries without a loss or time are left
+    out. At each time a run has the loss of its latest entry (of equal times the larger
+    epoch), and after its last entry it keeps that one. Returns, per configuration
+    (running_mode, n_workers, subset_size) and elapsed_s: the number of runs with a loss, and
+    its mean, min and max. Times go up to the first at or after the configuration's last entry.
+
+    Each entry names the times for which it is the latest, so no run meets another's rows.
+    """
+    keys = ["running_mode", "n_workers", "subset_size"]
+    known = curves.where(F.col("loss_val").isNotNull() & F.col("elapsed_s").isNotNull())
+    first = F.greatest(F.ceil(F.col("elapsed_s") / step), F.lit(0)).cast("int")
+    following = F.lead("first").over(Window.partitionBy("log_id").orderBy("elapsed_s", "epoch"))
+    known = known.withColumn("first", first).withColumn("next", following)
+    last = known.groupBy(*(F.col(k).alias(f"{k}_") for k in keys)).agg(F.max("first").alias("last"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
+    until = F.coalesce(F.col("next") - 1, F.col("last"))
+    held = known.join(last, same).where(until >= F.col("first"))
+    held = held.select(*keys, "loss_val", F.explode(F.sequence("first", until)).alias("at"))
+    return held.groupBy(*keys, (F.col("at") * step).alias("elapsed_s")).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("loss_val").alias("mean_loss"),
+        F.min("loss_val").alias("min_loss"), F.max("loss_val").alias("max_loss"),
+    )
+
+
 def first_reach(runs: DataFrame, target: float = 0.25) -> DataFrame:
     """Per run: first epoch whose loss is <= target and its elapsed seconds, else nulls.
 
