@@ -8,6 +8,8 @@ they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from sparsvm.operators import model
 from sparsvm.operators import stats
 from sparsvm.operators import vectors as VO
 from sparsvm.operators import losses as L
-from sparsvm.plans import evaluation, experiments, profiling, saved_models, tuning
+from sparsvm.plans import evaluation, experiments, mislabelled, profiling, saved_models, shard_summaries, tuning
 from sparsvm.plans.joint_training import BIAS, JointRun, large_model_margins, train_jointly
 from sparsvm.plans import runs as runs_plan
 from sparsvm.plans import snapshots as snapshots_plan
@@ -156,6 +158,18 @@ def corpus_shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.corpus_shard_profile(S.parse_vector_lines(_lines(spark, data_dir)))
 
 
+def corpus_profile_from_shard_summaries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Profile the corpus from saved summaries of its shards.
+
+    folder is where the summaries are kept, a new one by default; when it is given, only
+    shards that it has no summary of are read.
+    """
+    out = work_dir(spark, "shard-summaries")
+    folder = folder or f"{out}/summaries"
+    shard_summaries.add_shards(spark, _lines(spark, data_dir), folder, f"{out}/keys")
+    return shard_summaries.profile(spark.read.schema(shard_summaries.SCHEMA).parquet(folder))
+
+
 def duplicate_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_document_ids(_examples(spark, data_dir))
 
@@ -359,6 +373,31 @@ def train_topic_classifier(spark: SparkSession, data_dir: str, topic: str = conf
         F.lit(epochs).cast("int").alias("epochs_run"))
 
 
+def train_topic_classifier_timing(spark: SparkSession, data_dir: str, topic: str = config.TOPIC, n_workers: int = 10,
+                                  subset_size: int = 50, target: float = 0.25,
+                                  max_epochs: int = config.MAX_EPOCHS) -> DataFrame:
+    """Time a whole training run until its validation loss first reaches target.
+
+    The clock starts before any input is read. Returns one row: the settings, the epoch
+    and the seconds at which the target was reached (null if never), epochs_run, and all
+    losses with the seconds until each was known.
+    """
+    start = datetime.now(timezone.utc)
+    cfg = [{"run_id": "run", "topic": topic, "n_workers": n_workers, "subset_size": subset_size, "max_epochs": max_epochs}]
+    result = experiments.sgd_sweep(_examples(spark, data_dir), _topics(spark, data_dir), cfg, work_dir(spark, "timing"))[2]
+    losses = [(h["epoch"], (h["time"] - start).total_seconds(), h["loss_val"]) for h in result.history]
+    epoch, elapsed, _ = next((x for x in losses if x[2] <= target), (None, None, None))
+    return spark.createDataFrame(
+        [(n_workers, subset_size, epoch, elapsed, result.epochs_run["run"], losses)],
+        "n_workers int, subset_size int, epoch int, elapsed_s double, epochs_run int, "
+        "losses array<struct<epoch:int,elapsed_s:double,val_loss:double>>")
+
+
+def find_mislabelled_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories whose topic codes contradict models that were not trained on them."""
+    return mislabelled.find_mislabelled(_examples(spark, data_dir), _topics(spark, data_dir), work_dir(spark, "mislabelled"))
+
+
 def sweep_settings(spark: SparkSession, data_dir: str, n_train: int = config.TRAIN_SIZE) -> DataFrame:
     return experiments.sweep_settings(read_table(spark, data_dir, "sweep_grid"), n_train)
 

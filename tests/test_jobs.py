@@ -76,6 +76,10 @@ def test_a_sweep_run_equals_the_same_run_alone(spark, corpus, tmp_path):
     assert split["train"].n + split["validation"].n == 80 and split["test"].n == 60
     assert {r.epochs_run for r in split.values()} == {2}
 
+    timed = jobs.train_topic_classifier_timing(spark, f"{tmp_path}/alone", target=10.0, max_epochs=2).first()
+    assert (timed.epoch, timed.elapsed_s, timed.epochs_run) == (1, timed.losses[0].elapsed_s, 2)
+    assert 0 < timed.losses[0].elapsed_s <= timed.losses[1].elapsed_s and [x.epoch for x in timed.losses] == [1, 2]
+
 
 def test_saved_models_tag_every_story_without_training(spark, corpus, tmp_path):
     weights = [("CCAT", 0, 0.5), ("CCAT", 1, -1.0), ("CCAT", 2, 0.0), ("CCAT", 3, 2.0), *(("ECAT", i, 0.0) for i in range(4))]
