@@ -20,7 +20,8 @@ from sparsvm.operators import model
 from sparsvm.operators import stats
 from sparsvm.operators import vectors as VO
 from sparsvm.operators import losses as L
-from sparsvm.plans import evaluation, experiments, mislabelled, profiling, saved_models, shard_summaries, tuning
+from sparsvm.plans import arriving_shards, evaluation, experiments, mislabelled, profiling, saved_models, shard_summaries
+from sparsvm.plans import thresholds, tuning
 from sparsvm.plans.joint_training import BIAS, JointRun, large_model_margins, train_jointly
 from sparsvm.plans import runs as runs_plan
 from sparsvm.plans import snapshots as snapshots_plan
@@ -461,6 +462,27 @@ def tune_training_settings(spark: SparkSession, data_dir: str, topic: str = conf
     return compared
 
 
+def tune_topic_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every top-level topic the margin from which to tag a story.
+
+    Trains the models of one_vs_rest_training, chooses thresholds on shard test_pt0 and
+    saves both together. Returns one row per topic: the threshold, its F1 there, and counts
+    and F1 on the remaining test shards, also for tagging at margins above 0.
+    """
+    return thresholds.tune_thresholds(_examples(spark, data_dir), _topics(spark, data_dir), work_dir(spark, "thresholds"))
+
+
+def learn_from_arriving_shards(spark: SparkSession, data_dir: str, topic: str = config.TOPIC, folder: str | None = None) -> DataFrame:
+    """Test a model on each new shard, then train it further on that shard alone.
+
+    folder is where the model is kept, a new one by default; a later call with the same
+    folder goes on from its last weights and reads only new shards.
+    """
+    out = work_dir(spark, "arriving-shards")
+    labels = cut_lineage(C.topic_labels(_topics(spark, data_dir), topic), f"{out}/labels")
+    return arriving_shards.learn_new_shards(_lines(spark, data_dir), labels, folder or f"{out}/model")
+
+
 def train_on_raw_documents(spark: SparkSession, data_dir: str, language: str = "en") -> DataFrame:
     """Train on raw text, with a weight for every word and word pair, whether a document is in `language`.
 
