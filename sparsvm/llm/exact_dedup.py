@@ -91,7 +91,7 @@ def label_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame
 
 
 def drop_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """The rows of docs that label_copies keeps, with all their columns.
+    """The rows of docs that label_copies keeps, with all their columns, whatever their names.
 
     Unique texts pass straight through; only possible copies are shuffled.
     """
@@ -99,10 +99,11 @@ def drop_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     filters = _fill_filters(digests, filter_words)
     groups = _groups(_mark_possible(digests, filters, filter_words).where("_possible"))
     text = F.coalesce("text", F.lit(""))
-    marked = _mark_possible(docs.withColumn("_digest", _digest(ascii_lower(text))), filters, filter_words)
+    packed = docs.select(F.struct("*").alias("_doc"), _digest(ascii_lower(text)).alias("_digest"))
+    marked = _mark_possible(packed, filters, filter_words)
     copies = marked.where("_possible").join(groups, "_digest", "left")
-    stay = F.col("_size").isNull() | F.col("doc_id").eqNullSafe(F.col("_keep"))
-    return marked.where(~F.col("_possible")).select(docs.columns).unionByName(copies.where(stay).select(docs.columns))
+    stay = F.col("_size").isNull() | F.col("_doc.doc_id").eqNullSafe(F.col("_keep"))
+    return marked.where(~F.col("_possible")).select("_doc.*").unionByName(copies.where(stay).select("_doc.*"))
 
 
 def copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,7 +69,12 @@ class TokenFileWriter:
         self.entries.append((len(packed), len(data), _checksum(data)))
 
     def write(self, doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
-        """Append documents: their ids, token counts and all their tokens."""
+        """Append documents: their ids, token counts and all their tokens.
+
+        Fails when a token id needs more bytes than the file gives it.
+        """
+        if len(ids) and int(ids.max()) > np.iinfo(self.dtype).max:
+            raise ValueError(f"token id {int(ids.max())} does not fit into {self.dtype.itemsize} bytes")
         self.index.append(np.column_stack([doc_ids, counts]).astype("<i8"))
         self.waiting.append(ids.astype(self.dtype))
         self.n_waiting += len(ids)

@@ -62,6 +62,12 @@ def test_copies_without_ids_and_in_empty_tables(spark):
     assert near_duplicates(empty).count() == 0
 
 
+def test_dropping_copies_keeps_columns_with_any_name(spark):
+    rows = [(1, "a b", "x", 1, 5), (2, "A b", "y", 2, 6), (3, None, None, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _digest string, _keep int, _word0 int")
+    assert sorted(map(tuple, drop_copies(docs).collect())) == rows[1:]
+
+
 def test_equal_coordinates_estimate_similarity():
     rng = random.Random(2)
     words = sentence(rng, 900).split()

@@ -53,6 +53,13 @@ def test_token_file_gives_single_documents_and_finds_damage():
         reader._frame(0)
 
 
+def test_token_ids_that_do_not_fit_are_refused():
+    writer = TokenFileWriter(io.BytesIO(), 2)
+    writer.write(np.array([1]), np.array([1]), np.array([65_535]))
+    with pytest.raises(ValueError, match="65536"):
+        writer.write(np.array([2]), np.array([2]), np.array([1, 65_536]))
+
+
 def test_files_hold_all_documents_in_order(spark):
     texts = odd_texts() + SIGNS
     path, folder = tokenizer_path("word_bpe_49k.json"), tempfile.mkdtemp()
