@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sparsvm import config
 from sparsvm.operators.corpus import attach_labels
-from sparsvm.plans.training import RunParams, evaluate_runs, initial_weights, run_rows, train_runs
+from sparsvm.plans.blocks import TEST, TRAIN, VALIDATION, role
+from sparsvm.plans.training import RunParams, evaluate_examples, train_examples
 from sparsvm.session import cut_lineage, path_exists, remove_own_folder
 from sparsvm.sources.vectors import vector_examples
 
@@ -54,25 +55,24 @@ def learn_new_shards(
     done = shards_done(spark, folder).select("step", "shard", "weights_path").orderBy("step").collect()
     shards = {r["shard"] for r in lines.select("shard").distinct().collect()} - {r["shard"] for r in done} - {None}
     params = RunParams(RUN, eta, lam, max_epochs=max_epochs)
+    zero = spark.createDataFrame([], "run_id string, idx int, weight double")
     step = len(done)
     weights_path = done[-1]["weights_path"] if done else None
     for shard in sorted(shards, key=lambda s: (s != "train", s)):
         out = f"{folder}/models/{uuid.uuid4().hex[:12]}"
         rows = attach_labels(vector_examples(lines.where(F.col("shard") == shard)), labels)
-        rows = rows.select(F.lit(RUN).alias("run_id"), F.lit("all").alias("split"), "line_id", "doc_id", "label", "features")
-        rows = cut_lineage(rows, f"{out}/examples")
+        rows = cut_lineage(rows.select("line_id", "doc_id", "label", "features"), f"{out}/examples")
         if not rows.isEmpty():
-            weights = spark.read.parquet(weights_path) if weights_path else initial_weights(
-                spark.createDataFrame([(RUN,)], "run_id string"), length)
-            before = evaluate_runs(rows, weights, [params]).first()
-            validates = F.pmod("doc_id", F.lit(10)) == 9
-            result = train_runs(run_rows(rows.where(~validates)), run_rows(rows.where(validates)), [params], out, window, eps,
-                                start_weights=weights, length=length, needs_validation=False)
-            after = evaluate_runs(rows, result.final_weights(spark), [params]).first()
+            weights = spark.read.parquet(weights_path) if weights_path else None
+            # For measuring, all rows are one part.
+            whole = [role(F.lit(TEST), F.col("label"))]
+            ((_, _, before),) = evaluate_examples(rows, whole, zero if weights is None else weights, [params], length)
+            part = F.when(F.pmod("doc_id", F.lit(10)) == 9, VALIDATION).otherwise(TRAIN)
+            result = train_examples(rows, [role(part, F.col("label"))], [params], out, window, eps, weights, length=length)
+            ((_, _, after),) = evaluate_examples(rows, whole, result.final_weights(spark), [params], length)
             step, weights_path = step + 1, result.weights_path
-            row = (step, shard, before["n"], before["loss"], before["accuracy"], result.epochs_run[RUN], after["loss"],
+            row = (step, shard, int(before["n"]), before["loss"], before["accuracy"], result.epochs_run[RUN], after["loss"],
                    after["accuracy"], weights_path)
             spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/steps")
-            remove_own_folder(spark, f"{out}/state")
         remove_own_folder(spark, f"{out}/examples")
     return shards_done(spark, folder).drop("weights_path")

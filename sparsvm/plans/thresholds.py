@@ -94,7 +94,7 @@ def tune_thresholds(examples: DataFrame, topics: DataFrame, out_dir: str, valida
     codes = top_level_codes(topics)
     if not codes:
         return spark.createDataFrame([], RESULT)
-    result, _ = full_batch_runs(examples, topics, codes, out_dir, validation_shard=validation_shard, **training)
+    result = full_batch_runs(examples, topics, codes, out_dir, validation_shard=validation_shard, **training)
     weights = result.final_weights(spark).withColumnRenamed("run_id", "topic")
     labels = topics.groupBy("doc_id").agg(*(F.bool_or(F.col("topic") == t).alias(f"label{i}") for i, t in enumerate(codes)))
     tests = examples.where(~F.col("shard").eqNullSafe("train"))
