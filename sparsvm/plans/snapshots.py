@@ -1,20 +1,23 @@
 """Analyses of dense weight snapshots taken during training.
 
 A snapshot row holds a whole model (one weight per index), so per-snapshot
-statistics are array functions within the row; comparisons between snapshots and
-evaluations look the weights up by position within the row.
+statistics are array functions within the row, and comparisons between snapshots look
+the weights up by position within the row.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import pickle
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparsvm import config
-from sparsvm.operators import model
+from sparsvm.plans.blocks import Pass, example_blocks, objective, pass_over, role
 from sparsvm.session import BROADCAST_LIMIT_BYTES
 
 
@@ -76,42 +79,49 @@ def snapshot_drift(snaps: DataFrame) -> DataFrame:
     )
 
 
-def _terms(features: Column, weights: Column) -> Column:
-    """margin and sum_w2 of one example under one model; null when a key has no weight."""
-    return F.aggregate(
-        F.map_entries(features),
-        F.struct(F.lit(0.0).alias("margin"), F.lit(0.0).alias("sum_w2")),
-        lambda t, e: F.struct(
-            (t.margin + e.value * F.get(weights, e.key)).alias("margin"),
-            (t.sum_w2 + F.get(weights, e.key) * F.get(weights, e.key)).alias("sum_w2"),
-        ),
-    )
+def _largest(blocks: Iterable[bytes]) -> Iterator[tuple[int, int]]:
+    """Per part, the largest index that its examples store."""
+    for _, sizes, idx, _, roles in map(pickle.loads, blocks):
+        parts = np.repeat(np.abs(roles[:, 0]), sizes)
+        yield from ((int(p), int(idx[parts == p].max())) for p in np.unique(parts))
 
 
-def evaluate_snapshots(corpus: DataFrame, snaps: DataFrame, group: str, lam: float = config.LAMBDA) -> DataFrame:
+def evaluate_snapshots(corpus: DataFrame, snaps: DataFrame, group: str, lam: float = config.LAMBDA,
+                       values: list | None = None) -> DataFrame:
     """Per (snapshot_id, group value): n, hinge, penalty, loss, correct, accuracy.
 
     Results are null for a snapshot shorter than the largest index stored by the
-    group's examples (a key without a weight).
+    group's examples (a key without a weight). values lists the group's values, if known.
 
-    Snapshots go to the examples in blocks that fit a broadcast. Each example is
-    evaluated in place under every snapshot of a block, so only sums are shuffled.
+    Examples are parsed and packed once. Snapshots are broadcast to them in groups of
+    limited size, and only sums come back.
     """
-    size = snaps.agg(F.sum(F.size("weights") * 8 + 100)).first()[0] or 0
-    blocks = max(1, -(-2 * size // BROADCAST_LIMIT_BYTES))  # half full on average, as a hash deals them out
-    examples = corpus.select(group, "label", "features")
-    parts = []
-    for block in range(blocks):
-        own = snaps.where(F.pmod(F.xxhash64("snapshot_id"), F.lit(blocks)) == block).select("snapshot_id", "weights")
-        pairs = examples.crossJoin(F.broadcast(own))
-        parts.append(pairs.select(
-            "snapshot_id", group, "label", F.size("features").alias("n_keys"),
-            F.inline(F.array(_terms(F.col("features"), F.col("weights")))),
-        ))
-    terms = reduce(DataFrame.unionByName, parts)
-    losses = model.example_losses(terms, F.col("label"), lam).withColumn("missing", F.col("margin").isNull())
-    res = model.objective_by(losses, "snapshot_id", group, flag="missing")
-    return res.select(
-        "snapshot_id", group,
-        *[F.when(~F.col("missing"), F.col(c)).alias(c) for c in ("n", "hinge", "penalty", "loss", "correct", "accuracy")],
-    )
+    spark = corpus.sparkSession
+    if values is None:
+        values = [r[0] for r in corpus.select(group).distinct().collect()]
+    part = F.coalesce(*(F.when(F.col(group).eqNullSafe(F.lit(v)), i) for i, v in enumerate(values, 1)), F.lit(0))
+    sizes = {r["snapshot_id"]: r["size"] for r in snaps.select("snapshot_id", F.size("weights").alias("size")).collect()}
+    blocks = example_blocks(corpus, [role(part, F.col("label"))], 2**31).persist(StorageLevel.MEMORY_AND_DISK)
+    found = []
+    try:
+        largest = blocks.mapPartitions(_largest).reduceByKey(max).collectAsMap()
+        length = 1 + max([*largest.values(), *sizes.values()], default=0)
+        together = max(1, BROADCAST_LIMIT_BYTES // (16 * length))
+        ids = sorted(sizes) if largest else []
+        for first in range(0, len(ids), together):
+            table = snaps.where(F.col("snapshot_id").isin(ids[first : first + together])).select("snapshot_id", "weights").toArrow()
+            own = table["snapshot_id"].to_pylist()
+            weights = np.zeros((len(own), length))
+            for row, snapshot in zip(weights, table["weights"]):
+                row[: len(snapshot)] = snapshot.values.to_numpy(zero_copy_only=False)
+            totals = pass_over(blocks, [Pass(0, float(lam), tuple(largest))] * len(own), weights)
+            for snapshot_id, (by_part, _) in zip(own, totals):
+                for p, t in by_part.items():
+                    t = objective(t)
+                    result = (int(t["n"]), t["hinge"], t["penalty"], t["loss"], int(t["correct"]), t["accuracy"])
+                    found.append((snapshot_id, values[p - 1], *(result if largest[p] < sizes[snapshot_id] else [None] * 6)))
+    finally:
+        blocks.unpersist()
+    kind = corpus.schema[group].dataType.simpleString()
+    return spark.createDataFrame(found, f"snapshot_id bigint, {group} {kind}, n bigint, hinge double, penalty double, loss double, "
+                                        "correct bigint, accuracy double")

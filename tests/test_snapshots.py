@@ -1,6 +1,7 @@
 """Snapshots are evaluated alike in any number of blocks, and short ones give nulls."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparsvm import jobs
 from sparsvm.plans import snapshots
@@ -34,6 +35,20 @@ def test_blocks_give_the_same_as_one_block(spark, corpus, monkeypatch):
     assert len(whole) == 18
 
 
+def test_examples_are_parsed_once_for_all_blocks(spark, corpus, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(label):
+        read.add(1)
+        return label
+
+    counted = corpus.withColumn("label", F.udf(count, "boolean").asNondeterministic()("label"))
+    snaps = spark.createDataFrame([(i, [0.1 * i, 1.0, -2.0, 0.25]) for i in range(9)], SNAPSHOTS)
+    monkeypatch.setattr(snapshots, "BROADCAST_LIMIT_BYTES", 200)
+    assert snapshots.evaluate_snapshots(counted, snaps, "part", values=["train", "test"]).count() == 18
+    assert read.value == 3
+
+
 def test_run_summary_has_both_accuracies_or_none(spark, sf0001, monkeypatch):
     snaps = jobs._snapshots(spark, sf0001)
     largest = 1 + max(max(r.features) for r in jobs._corpus(spark, sf0001, "CCAT").where("part = 'train'").collect())
