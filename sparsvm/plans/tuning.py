@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsvm import config
-from sparsvm.plans.joint_training import JointRun, train_jointly
+from sparsvm.plans.blocks import TRAIN, VALIDATION, role
+from sparsvm.plans.training import RunParams, train_examples
 
 RESULT = "config_id bigint, learning_rate double, lambda double, folds int, val_loss double, accuracy double, chosen boolean"
 
@@ -33,15 +34,16 @@ def cross_validate(
     spark = examples.sparkSession
     rows = examples.select("line_id", "label", "features", F.pmod("doc_id", F.lit(n_folds)).cast("int").alias("fold"))
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
-    runs = {(c[0], fold): JointRun(f"{c[0]}-{fold}", c[1], c[2], fold) for c in candidates for fold in sorted(sizes)}
+    runs = {(c[0], fold): RunParams(f"{c[0]}-{fold}", c[1], c[2], max_epochs=max_epochs) for c in candidates for fold in sorted(sizes)}
     found = []
     if runs:
-        entries = rows.select("line_id", F.explode("features").alias("idx", "value")).where("idx != 0")
-        trained = train_jointly(rows, entries, list(runs.values()), out_dir, max_epochs, window, eps)
+        roles = [role(F.when(F.col("fold") == fold, VALIDATION).otherwise(TRAIN), F.col("label")) for _, fold in runs]
+        trained = train_examples(rows, roles, list(runs.values()), out_dir, window, eps)
+        last = {h["run_id"]: h for h in trained.history}  # in order of epochs
         for config_id, eta, lam in candidates:
             own = [runs[config_id, fold].run_id for fold in sizes]
-            loss = sum(trained.losses[r][-1] for r in own) / len(own)
-            found.append((config_id, eta, lam, len(own), loss, sum(trained.correct[r] for r in own) / sum(sizes.values())))
+            loss = sum(last[r]["loss_val"] for r in own) / len(own)
+            found.append((config_id, eta, lam, len(own), loss, sum(last[r]["correct"] for r in own) / sum(sizes.values())))
         best = min(found, key=lambda r: (r[4], r[0]))
         return spark.createDataFrame([(*r, r is best) for r in found], RESULT)
     return spark.createDataFrame([(*c, 0, None, None, False) for c in candidates], RESULT)
