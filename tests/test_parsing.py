@@ -35,6 +35,16 @@ def test_derived_lines(spark):
     assert parsed[10].doc_id == 14 and parsed[10].features == {0: 1.0, 47236: 0.0, 5: 0.0}
 
 
+def test_plain_lines_parse_like_any_other(spark):
+    plain = ["21  3:0.25 17:1.5e-3 950:-8", "22", "23 0:4 1:2.", "24 5:1 3:2 5:3", "25 47236:1 47237:1", "26 1:2 3"]
+    # A further field behind a value is ignored, a tab parts tokens like a space.
+    other = [v.replace(" ", "\t") + ":x" * (":" in v.split()[-1]) for v in plain]
+    rows = [(r.doc_id, r.features, r.reason) for r in S.parse_vector_lines(_lines(spark, plain + other)).orderBy("line_id").collect()]
+    assert rows[:6] == rows[6:]
+    assert rows[0] == (21, {0: 1.0, 3: 0.25, 17: 0.0015, 950: -8.0}, None)
+    assert rows[3][1] == {0: 1.0, 3: 2.0, 5: 3.0} and rows[4][2] == "index out of range"
+
+
 def test_scan_flags_without_bias_or_range_check(spark):
     rows = {r.line_id: r for r in S.scan_sparse_vectors(_lines(spark, ["7", "13 47237:1 13:2", "12 1:abc"])).collect()}
     assert rows[0].valid and rows[0].features == {}
