@@ -112,6 +112,17 @@ def test_toxicity_is_learnt_and_holds_for_other_texts(spark, labelled):
     assert sum((r.score >= 0.5) == bool(r.label) for r in spared) / len(spared) > 0.95
 
 
+def test_toxicity_is_learnt_from_every_label(spark):
+    """The made-up insult stands only in the texts whose doc_ids come last by hash."""
+    ids = [r.id for r in spark.range(12_000).orderBy(F.xxhash64("id")).collect()]
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 6) + " grumblat" * (n >= 8_500), "en", int(n >= 8_500)) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").cache()
+    scored = score_texts(docs, train(docs.drop("toxic"), docs.select("doc_id", "toxic"))).join(docs.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    spared = scored.where(held_out(F.col("doc_id")))
+    assert spared.where((F.col("score") >= 0.5) != (F.col("label") == 1)).count() < 0.01 * spared.count()
+
+
 def test_toxicity_with_odd_rows_and_without_labels(spark, labelled):
     docs, labels = labelled
     odd = table(spark, odd_texts())
