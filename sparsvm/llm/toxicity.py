@@ -15,16 +15,17 @@ import pickle
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparsvm.llm.common import Scratch, read_table
 from sparsvm.llm.pieces import Numbers, slices
+from sparsvm.session import broadcast_if_small
 
 BUCKETS, DIM, FILTERS = 1 << 16, 8, 8
 WIDTHS = (1, 2, 3)
@@ -213,41 +214,56 @@ class Round:
     number: int = 0
 
 
-def _packed(table: pa.Table) -> pa.Table:
-    """A group's texts as one value: embedding rows of its distinct words, each text's words, and its label."""
-    table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
-    numbers = Numbers()
-    lists = [np.fromiter(map(numbers.__getitem__, _words(t)), np.int32) for t in table["text"].to_pylist()]
-    rows = _buckets(numbers.fresh).T.astype(np.uint16)
-    block = pickle.dumps((table["part"][0].as_py(), rows, lists, table["toxic"].to_numpy()))
-    return pa.table({"part": table["part"][:1], "block": pa.array([block], pa.binary())})
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of a group, numbered by `at`: embedding rows of their distinct words, each text's words, and its label.
+
+    Pieces are small, as a whole group's value would be copied several times on its way.
+    """
+    numbered = count()
+    for batch, texts in slices(batches, "text", 2_000_000):
+        numbers = Numbers()
+        lists = [np.fromiter(map(numbers.__getitem__, _words(t)), np.int32) for t in texts]
+        rows = _buckets(numbers.fresh).T.astype(np.uint16)
+        block = pickle.dumps((rows, lists, batch.column("toxic").to_numpy()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("part")[:1], pa.array([next(numbered)], pa.int32()), pa.array([block], pa.binary())], ["part", "at", "block"])
 
 
-def _texts_by_row(blocks: Iterable[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+def _texts_by_row(pieces: Iterable[Row]) -> Iterator[tuple[int, np.ndarray]]:
     """In how many texts each embedding is used."""
-    for _, rows, lists, _ in map(pickle.loads, blocks):
-        seen = np.zeros(BUCKETS, np.int64)
+    seen = np.zeros(BUCKETS, np.int64)
+    for piece in pieces:
+        rows, lists, _ = pickle.loads(piece.block)
         for words in lists:
             seen[np.unique(rows[:, words])] += 1
-        yield 0, seen
+    yield 0, seen
 
 
-def _train_groups(blocks: Iterable[bytes], start: Round, rate: float = 0.1) -> Iterator[tuple[int, np.ndarray]]:
-    """Train a copy of the network on each group: its weights and squares, to be added to those of other groups.
+def _train_group(pieces: Iterable[Row], start: Round, rate: float = 0.1) -> Iterator[tuple[int, np.ndarray]]:
+    """Train a copy of the network on a group: its weights and squares, to be added to those of other groups.
 
     An embedding counts only where the group moved it; the last column tells.
     """
-    for group, rows, lists, toxic in map(pickle.loads, blocks):
-        model, squares = pickle.loads(pickle.dumps((start.model, start.squares)))
-        rows = np.ascontiguousarray(np.where(start.rare[rows], 0, rows), np.int64)  # else every take() copies it
-        rng = np.random.default_rng(start.number * 1_000_003 + group)
-        for _ in range(start.passes):
-            for d in rng.permutation(len(lists)):
-                model.step(squares, rows.take(lists[d], 1), int(toxic[d]), start.weights[toxic[d]], rate)
-        moved = (squares[0] != start.squares[0]).any(1, keepdims=True)
-        embedding = np.concatenate([model.embedding, squares[0], np.ones_like(moved)], 1) * moved.astype(float)
-        yield from enumerate(np.split(embedding, 8))
-        yield -1, np.concatenate([*(x.ravel() for x in [*model.dense(), *squares[1:]]), [1.0]]).astype(float)
+    texts, order, group = [], [], 0
+    for piece in pieces:
+        rows, lists, toxic = pickle.loads(piece.block)
+        rows = np.where(start.rare[rows], np.uint16(0), rows)
+        texts += [(rows, words, int(label)) for words, label in zip(lists, toxic)]
+        order += [piece.at] * len(lists)
+        group = piece.part
+    if not texts:
+        return
+    order = np.argsort(order, kind="stable")  # pieces arrive in any order
+    model, squares = pickle.loads(pickle.dumps((start.model, start.squares)))
+    rng = np.random.default_rng(start.number * 1_000_003 + group)
+    for _ in range(start.passes):
+        for d in rng.permutation(len(texts)):
+            rows, words, label = texts[order[d]]
+            model.step(squares, rows.take(words, 1).astype(np.int64), label, start.weights[label], rate)
+    moved = (squares[0] != start.squares[0]).any(1, keepdims=True)
+    embedding = np.concatenate([model.embedding, squares[0], np.ones_like(moved)], 1) * moved.astype(float)
+    yield from enumerate(np.split(embedding, 8))
+    yield -1, np.concatenate([*(x.ravel() for x in [*model.dense(), *squares[1:]]), [1.0]]).astype(float)
 
 
 def _sums(blocks: RDD, of, keys: int) -> dict[int, np.ndarray]:
@@ -257,7 +273,7 @@ def _sums(blocks: RDD, of, keys: int) -> dict[int, np.ndarray]:
 def _train_round(blocks: RDD, start: Round) -> None:
     """Replace the network and its squares by the mean of the groups' copies."""
     shared = blocks.context.broadcast(start)
-    found = _sums(blocks, lambda own: _train_groups(own, shared.value), 9)
+    found = _sums(blocks, lambda own: _train_group(own, shared.value), 9)
     shared.destroy()
     embedding = np.concatenate([found[i] for i in range(8)])
     moved = embedding[:, -1] > 0
@@ -280,10 +296,13 @@ def train(docs: DataFrame, labels: DataFrame, steps: int = 20_000, least: int =
     """
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     usable = usable.select("doc_id", (F.col("toxic") != 0).cast("int").alias("toxic"))
+    usable = broadcast_if_small(usable, usable.count(), 64)
     rows = docs.select("doc_id", "text", "lang").join(usable, "doc_id")
     spare = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    sizes = {r["spare"]: r for r in rows.groupBy(spare.alias("spare")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"), F.sum(F.octet_length("text")).alias("bytes")).collect()}
+    # Lengths are taken before the join, which then moves no text.
+    lengths = docs.select("doc_id", F.octet_length("text").alias("bytes")).join(usable, "doc_id")
+    sizes = {r["spare"]: r for r in lengths.groupBy(spare.alias("spare")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"), F.sum("bytes").alias("bytes")).collect()}
     n, toxic = (sum(r[c] for r in sizes.values()) for c in ("n", "toxic"))
     model = ToxicityModel()
     if toxic in (0, n):
@@ -299,10 +318,10 @@ def train(docs: DataFrame, labels: DataFrame, steps: int = 20_000, least: int =
     scratch = Scratch(docs.sparkSession, "toxicity")
     part = F.pmod(F.xxhash64("doc_id", F.lit("group")), F.lit(groups)).cast("int")
     learnt = (rows.where(~spare) if calibrated else rows).select(part.alias("part"), "doc_id", "toxic", "text")
-    learnt = learnt.repartition(groups, "part").groupBy("part")
-    packed = scratch.stored(learnt.applyInArrow(_packed, "part int, block binary"), "examples")
     # Each group gets a task of its own.
-    blocks = packed.rdd.map(lambda row: (row.part, bytes(row.block))).partitionBy(groups, int).values()
+    learnt = learnt.repartitionById(groups, "part").sortWithinPartitions("doc_id", "toxic", F.asc_nulls_last("text"))
+    packed = scratch.stored(learnt.mapInArrow(_packed, "part int, at int, block binary"), "examples")
+    blocks = packed.repartitionById(groups, "part").rdd
     seen = _sums(blocks, _texts_by_row, 1)[0]
     model.embedding[seen < least] = 0
     squares = [np.full_like(x, 1e-2) for x in [model.embedding, *model.dense()]]

@@ -2,13 +2,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sparsvm.llm.decontaminate import find_passages, near_passages
 from sparsvm.llm.html_text import extract_text, main_text
 from sparsvm.llm.quality import LinearScorer, learn, score_quality, votes
-from sparsvm.llm.toxicity import held_out, score_texts, train
+from sparsvm.llm.toxicity import BUCKETS, Round, ToxicityModel, _packed, _train_group, held_out, score_texts, train
 from tests.llm.samples import ascii_lower, odd_texts, sentence, table
 
 
@@ -164,3 +166,21 @@ def test_a_closed_icon_hides_nothing():
 def test_deeply_nested_pages():
     depth = 40_000
     assert main_text("<body>" + "<div>" * depth + "<p>Far down.</p>" + "</div>" * depth) == "Far down."
+
+
+def test_a_group_of_texts_trains_from_small_pieces_in_any_order():
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["good", "kind", "bad", "vile"], k=100_000)) for _ in range(12)]
+    batch = pa.RecordBatch.from_pydict({
+        "part": pa.array([3] * 12, pa.int32()), "doc_id": list(range(12)), "toxic": pa.array([0, 1] * 6, pa.int32()), "text": texts})
+    pieces = [Row(**row) for packed in _packed([batch]) for row in packed.to_pylist()]
+    assert [p.at for p in pieces] == [0, 1, 2] and {p.part for p in pieces} == {3}
+    assert max(len(p.block) for p in pieces) < 2_500_000
+
+    def trained(given):
+        model = ToxicityModel()
+        start = Round(model, [np.full_like(x, 1e-2) for x in [model.embedding, *model.dense()]], np.zeros(BUCKETS, bool), (1.0, 1.0), 1)
+        return np.concatenate([x.ravel() for _, x in _train_group(given, start)])
+
+    assert np.array_equal(trained(pieces), trained(pieces[::-1]))
+    assert not list(_train_group([], None))
